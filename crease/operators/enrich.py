@@ -81,3 +81,28 @@ def enriched_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
 def ball_columns(df: DataFrame) -> DataFrame:
     """Project the 17 ball columns in their declared order."""
     return df.select(*BALL_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the enrichment steps return.
+
+_BALL_COLUMNS_SQL = ", ".join(f"b.{c}" for c in BALL_COLUMNS)
+
+WITH_SEASON_SQL = f"""
+WITH season_lookup AS (
+    SELECT match_id, CAST(year(min(match_date)) AS INTEGER) AS season
+    FROM match_records WHERE match_id IS NOT NULL GROUP BY match_id
+)
+SELECT {_BALL_COLUMNS_SQL}, s.season
+FROM ball_records b LEFT JOIN season_lookup s ON b.match_id = s.match_id
+"""
+
+WITH_BALL_RESULT_SQL = f"""
+SELECT *, CASE WHEN total_runs >= 4 THEN 'boundary' WHEN total_runs = 0 THEN 'dot' ELSE 'other' END
+          AS ball_result
+FROM ({WITH_SEASON_SQL})
+"""
+
+WITH_VENUE_SQL = f"""
+SELECT l.*, m.match_venue, m.match_date
+FROM ({WITH_BALL_RESULT_SQL}) l JOIN match_records m ON l.match_id = m.match_id
+"""
