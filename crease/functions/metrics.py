@@ -70,9 +70,9 @@ def is_legal_ball() -> Column:
 
 
 def is_bowler_wicket() -> Column:
-    """A wicket on the scorecard credited to the bowler."""
+    """A wicket row whose kind is known and credited to the bowler."""
     kind = F.col("dismissal_kind")
-    return (F.col("is_wicket") == 1) & (kind.isNull() | ~kind.isin(*NON_BOWLER_DISMISSALS))
+    return (F.col("is_wicket") == 1) & kind.isNotNull() & ~kind.isin(*NON_BOWLER_DISMISSALS)
 
 
 def is_real_dismissal() -> Column:
