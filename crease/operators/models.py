@@ -70,6 +70,7 @@ def fit_auction_model(features: DataFrame, folds: int = 5, seed: int = 7) -> tup
     Quality is the Spearman correlation of out-of-fold predictions with
     the auction value.
     """
+    features = features.checkpoint()
     labelled = features.where(F.col("label").isNotNull())
     pipeline = _auction_pipeline(seed)
     held_out = None
@@ -124,7 +125,7 @@ def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11) -> DataFr
 
     Each cluster is named by its dominant side: batting, bowling or mixed.
     """
-    features = role_cluster_features(balls)
+    features = role_cluster_features(balls).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=ROLE_FEATURES, outputCol="raw"),
@@ -200,6 +201,7 @@ def fit_wicket_model(features: DataFrame, seed: int = 5) -> tuple[PipelineModel,
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
+    features = features.checkpoint()
     held = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(5)) == 0
     model = pipeline.fit(features.where(~held))
     test = model.transform(features.where(held))
@@ -286,6 +288,7 @@ def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[Pipeline
     pipeline = Pipeline(
         stages=[*index, encode, assemble, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]
     )
+    features = features.checkpoint()
     held = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(5)) == 0
     model = pipeline.fit(features.where(~held))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(features.where(held)))

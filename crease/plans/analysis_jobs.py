@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import enrich, graph, sketches
+from crease.operators import enrich, graph, similarity, sketches
 from crease.sources.tables import read_balls, read_matches
 
 
@@ -30,3 +30,7 @@ def stratified_ball_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batsman_bowler_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(graph.dismissal_edges(read_balls(spark, tables_dir)))
+
+
+def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_players(read_balls(spark, tables_dir))
