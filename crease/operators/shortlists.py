@@ -207,11 +207,17 @@ def _ranked_entries(shortlist: DataFrame, category: str, player: str, value: str
 def bid_list(balls: DataFrame, matches: DataFrame, k: int = 10) -> DataFrame:
     """All six shortlists at default thresholds as one ranked list.
 
-    ``value`` is each list's first sort key. Both summaries are defined
-    once; the six branches share their scans and shuffles.
+    ``value`` is each list's first sort key.
+    """
+    return bid_list_from_summaries(batting_summary(balls, matches), bowling_summary(balls), k)
+
+
+def bid_list_from_summaries(batting: DataFrame, bowling: DataFrame, k: int = 10) -> DataFrame:
+    """The bid list from stored batting and bowling summaries.
+
+    The summaries hold one row per player; storing them first lets the six
+    lists read them instead of scanning the ball table six times.
     """
-    batting = batting_summary(balls, matches)
-    bowling = bowling_summary(balls)
     parts = [
         _ranked_entries(
             rank_aggressive(batting, k=k), "aggressive_batsmen", "batsman", "strike_rate",

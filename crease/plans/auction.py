@@ -39,9 +39,16 @@ def all_rounders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_bid_list(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """Compute all six shortlists in one job, store them at ``target`` and read them back."""
-    entries = S.bid_list(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
-    return materialize(entries, target)
+    """Compute all six shortlists in one run, store them at ``target`` and read them back.
+
+    The batting and bowling summaries (one row per player) are
+    checkpointed to the shared checkpoint folder, so the ball table is
+    scanned once per summary and the six lists read the small summaries.
+    """
+    balls, matches = read_balls(spark, tables_dir), read_matches(spark, tables_dir)
+    batting = S.batting_summary(balls, matches).checkpoint()
+    bowling = S.bowling_summary(balls).checkpoint()
+    return materialize(S.bid_list_from_summaries(batting, bowling), target)
 
 
 def bid_list(spark: SparkSession, tables_dir: str) -> DataFrame:
