@@ -9,7 +9,7 @@ broadcast or a shuffle join for it from measured sizes at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.schemas import BALL_COLUMNS
@@ -77,16 +77,14 @@ def enriched_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Season, ball result, venue and date for every matched ball pair.
 
     The same rows as ``with_venue(labelled_balls(...))`` with one join of
-    the balls: the season (the year of the earliest date of the match id)
-    is computed on the match side with a window over the rows of each
-    match id, which are few.
+    the balls: the season lookup is joined to the match rows first, on the
+    match side, which is far smaller than the balls.
     """
-    per_match = Window.partitionBy("match_id")
-    rows = matches.where(F.col("match_id").isNotNull()).select(
-        "match_id",
-        "match_venue",
-        "match_date",
-        F.year(F.min("match_date").over(per_match)).cast("int").alias("season"),
+    seasons = match_lookup(matches).select("match_id", "season")
+    rows = (
+        matches.where(F.col("match_id").isNotNull())
+        .select("match_id", "match_venue", "match_date")
+        .join(seasons, "match_id")
     )
     paired = balls.join(rows, "match_id", "inner")
     return paired.select(*BALL_COLUMNS, "season", ball_result().alias("ball_result"), "match_venue", "match_date")

@@ -89,11 +89,23 @@ def _season_runs(balls_with_season: DataFrame) -> DataFrame:
 
 
 def season_rank_batsmen(balls_with_season: DataFrame) -> DataFrame:
-    """Dense rank of batsmen by runs within each season."""
+    """Dense rank of batsmen by runs within each season.
+
+    A dense rank is the position of the runs value among the season's
+    distinct runs values. Those values are few (bounded by the highest
+    season total), so they are ranked in a small window and joined back;
+    no task ever holds all the batsmen of a season.
+    """
+    per_batsman = _season_runs(balls_with_season)
+    values = per_batsman.select("season", "runs").distinct()
     per_season = Window.partitionBy("season").orderBy(F.col("runs").desc_nulls_last())
-    return _season_runs(balls_with_season).select(
-        "season", "batsman", "runs", "balls", F.dense_rank().over(per_season).cast("int").alias("rank")
+    ranks = values.select(
+        F.col("season").alias("ranked_season"),
+        F.col("runs").alias("ranked_runs"),
+        F.dense_rank().over(per_season).cast("int").alias("rank"),
     )
+    matched = (F.col("season") == F.col("ranked_season")) & F.col("runs").eqNullSafe(F.col("ranked_runs"))
+    return per_batsman.join(ranks, matched).select("season", "batsman", "runs", "balls", "rank")
 
 
 def cumulative_career_runs(balls_with_season: DataFrame) -> DataFrame:
