@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import metrics as M
 from crease.functions.ranking import asc_last, desc_first, top_k
+from crease.operators.enrich import match_lookup
 
 # Overs of the powerplay, middle and death phases of a 20-over innings.
 POWERPLAY_OVERS = (0, 5)
@@ -227,6 +228,53 @@ def best_value_picks(balls: DataFrame, prices: DataFrame, min_balls: int = 500,
     )
 
 
+def bowler_phase_economy(balls: DataFrame) -> DataFrame:
+    """Balls, runs, bowler wickets and economy per (bowler, innings phase).
+
+    Innings 1 and 2 and overs 0-19 only; picks out powerplay and death
+    specialists for the auction.
+    """
+    return (
+        balls.where(F.col("bowler").isNotNull() & F.col("inning").isin(1, 2) & F.col("over").between(0, 19))
+        .groupBy("bowler", innings_phase().alias("phase"))
+        .agg(
+            M.balls().alias("balls"),
+            M.runs_total().alias("runs_conceded"),
+            F.count_if(M.is_bowler_wicket()).alias("wickets"),
+        )
+        .withColumn("economy_rate", M.economy_rate("runs_conceded", "balls"))
+    )
+
+
+def venue_par_scores(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """First-innings totals per (venue, season): matches, average, lowest and highest.
+
+    A match counts once per distinct venue spelling among its rows; its
+    season is the year of its earliest date.
+    """
+    first_innings = (
+        balls.where(F.col("match_id").isNotNull() & (F.col("inning") == 1))
+        .groupBy("match_id")
+        .agg(M.runs_total().alias("total"))
+    )
+    venues = (
+        matches.where(F.col("match_id").isNotNull())
+        .select("match_id", "match_venue")
+        .distinct()
+        .join(match_lookup(matches).select("match_id", "season"), "match_id")
+    )
+    return (
+        venues.join(first_innings, "match_id")
+        .groupBy("match_venue", "season")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.avg("total").alias("avg_first_innings"),
+            F.min("total").alias("lowest"),
+            F.max("total").alias("highest"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) stating what each player report returns.
 
 SEASONED_BALLS_SQL = """
@@ -364,3 +412,31 @@ WHERE p.auction_value > 0
 ORDER BY runs_per_lakh DESC NULLS FIRST, b.player ASC
 LIMIT 10
 """
+
+BOWLER_PHASE_ECONOMY_SQL = """
+SELECT bowler,
+       CASE WHEN over BETWEEN 0 AND 5 THEN 'powerplay' WHEN over BETWEEN 6 AND 14 THEN 'middle'
+            ELSE 'death' END AS phase,
+       count(*) AS balls, CAST(sum(total_runs) AS BIGINT) AS runs_conceded,
+       count(*) FILTER (WHERE is_wicket = 1 AND dismissal_kind IS NOT NULL
+                        AND dismissal_kind NOT IN ('run out', 'retired hurt', 'obstructing the field')) AS wickets,
+       CAST(sum(total_runs) AS DOUBLE) * 6.0 / CAST(count(*) AS DOUBLE) AS economy_rate
+FROM ball_records WHERE bowler IS NOT NULL AND inning IN (1, 2) AND over BETWEEN 0 AND 19
+GROUP BY 1, 2
+"""
+
+VENUE_PAR_SCORES_SQL = """
+WITH first_innings AS (
+    SELECT match_id, CAST(sum(total_runs) AS BIGINT) AS total FROM ball_records
+    WHERE match_id IS NOT NULL AND inning = 1 GROUP BY match_id
+),
+seasons AS (
+    SELECT match_id, CAST(year(min(match_date)) AS INTEGER) AS season FROM match_records
+    WHERE match_id IS NOT NULL GROUP BY match_id
+),
+venues AS (SELECT DISTINCT match_id, match_venue FROM match_records WHERE match_id IS NOT NULL)
+SELECT v.match_venue, s.season, count(*) AS matches, avg(f.total) AS avg_first_innings,
+       min(f.total) AS lowest, max(f.total) AS highest
+FROM venues v JOIN seasons s ON v.match_id = s.match_id JOIN first_innings f ON v.match_id = f.match_id
+GROUP BY v.match_venue, s.season
+"""

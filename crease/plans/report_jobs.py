@@ -144,6 +144,14 @@ def best_value_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_reports.best_value_picks(read_balls(spark, tables_dir), read_prices(spark, tables_dir))
 
 
+def bowler_phase_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_reports.bowler_phase_economy(read_balls(spark, tables_dir))
+
+
+def venue_par_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_reports.venue_par_scores(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
+
+
 # Data quality.
 
 
