@@ -19,10 +19,6 @@ def desc_first(name: str) -> Column:
     return F.col(name).desc_nulls_first()
 
 
-def desc_last(name: str) -> Column:
-    return F.col(name).desc_nulls_last()
-
-
 def asc_last(name: str) -> Column:
     """Ascending, NULL last."""
     return F.col(name).asc_nulls_last()

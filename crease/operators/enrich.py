@@ -90,11 +90,6 @@ def enriched_deliveries(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return paired.select(*BALL_COLUMNS, "season", ball_result().alias("ball_result"), "match_venue", "match_date")
 
 
-def ball_columns(df: DataFrame) -> DataFrame:
-    """Project the 17 ball columns in their declared order."""
-    return df.select(*BALL_COLUMNS)
-
-
 # Reference SQL (DuckDB) stating what the enrichment steps return.
 
 _BALL_COLUMNS_SQL = ", ".join(f"b.{c}" for c in BALL_COLUMNS)

@@ -150,9 +150,6 @@ def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11) -> DataFr
 
 # Per-ball dismissal probability.
 
-WICKET_FEATURES = ["over", "inning", "wickets_before", "runs_before", "batsman_out_rate", "bowler_wicket_rate"]
-
-
 def wicket_features(balls: DataFrame) -> DataFrame:
     """Per ball: over, inning, score and wickets before it, and player dismissal rates.
 
