@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Correlation
@@ -270,22 +270,18 @@ def match_winner_features(matches: DataFrame) -> DataFrame:
 
 
 def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[PipelineModel, DataFrame, float]:
-    """Logistic regression for team1 winning; returns model, scored matches and held-out AUC."""
-    index = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ("team1", "team2", "venue")
-    ]
-    encode = OneHotEncoder(
-        inputCols=["team1_idx", "team2_idx", "venue_idx"], outputCols=["team1_vec", "team2_vec", "venue_vec"],
-        handleInvalid="keep",
-    )
+    """Logistic regression for team1 winning; returns model, scored matches and held-out AUC.
+
+    Features are both teams' previous-season form, their difference and
+    the toss; team and venue identities are left out, as one-hot codes of
+    them only fit noise at the number of matches a league plays.
+    """
+    with_diff = features.withColumn("form_diff", F.col("team1_form") - F.col("team2_form"))
     assemble = VectorAssembler(
-        inputCols=["team1_vec", "team2_vec", "venue_vec", "team1_won_toss", "toss_bat", "team1_form", "team2_form"],
-        outputCol="features",
+        inputCols=["team1_form", "team2_form", "form_diff", "team1_won_toss", "toss_bat"], outputCol="features"
     )
-    pipeline = Pipeline(
-        stages=[*index, encode, assemble, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]
-    )
-    features = features.checkpoint()
+    pipeline = Pipeline(stages=[assemble, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)])
+    features = with_diff.checkpoint()
     held = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(5)) == 0
     model = pipeline.fit(features.where(~held))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(features.where(held)))

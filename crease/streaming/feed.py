@@ -235,7 +235,7 @@ def _innings_rows(match_id: int, balls: pd.DataFrame) -> pd.DataFrame:
         last_event_us=("event_us", "max"),
     ).reset_index()
     out.insert(0, "match_id", match_id)
-    out["last_event_time"] = pd.to_datetime(out.pop("last_event_us"), unit="us")
+    out["last_event_time"] = pd.to_datetime(out.pop("last_event_us"), unit="us", utc=True)
     return out.astype({"inning": "Int32", "runs": "Int64", "wickets": "Int64", "legal_balls": "Int64"})
 
 
