@@ -16,8 +16,8 @@ from crease.sources.tables import read_csv_lines
 
 def run_landing_load(spark: SparkSession, lines: DataFrame, kind: str, target: str) -> DataFrame:
     """Store the loaded ``kind`` table at ``target`` and its rejected files beside it."""
-    audit = landing_csv.load_audit(lines)
-    materialize(landing_csv.rejected_files(audit).where(audit.kind == kind), f"{target}-rejected")
+    audit = landing_csv.load_audit(lines, (kind,))
+    materialize(landing_csv.rejected_files(audit), f"{target}-rejected")
     return materialize(landing_csv.load_files(lines, kind), target)
 
 
