@@ -34,13 +34,13 @@ def materialize(
     """Store ``df`` as a Parquet table and return the stored table.
 
     The default mode fails when the target exists, as creating a new table
-    does. With ``partition_by`` and mode ``overwrite`` under dynamic
-    partition overwrite, only the partitions present in ``df`` are
+    does. With ``partition_by`` and mode ``overwrite``, the write uses
+    dynamic partition overwrite: only the partitions present in ``df`` are
     replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
