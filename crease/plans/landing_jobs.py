@@ -15,10 +15,18 @@ from crease.sources.tables import read_csv_lines
 
 
 def run_landing_load(spark: SparkSession, lines: DataFrame, kind: str, target: str) -> DataFrame:
-    """Store the loaded ``kind`` table at ``target`` and its rejected files beside it."""
-    audit = landing_csv.load_audit(lines, (kind,))
+    """Store the loaded ``kind`` table at ``target`` and its rejected files beside it.
+
+    Lines are parsed once into a stored table; the per-file verdicts, the
+    rejected-file report and the accepted rows are all read from it.
+    """
+    of_kind = landing_csv.lines_of_kind(lines, kind)
+    schema = landing_csv.KINDS[kind][1]
+    parsed = materialize(landing_csv.parse_lines(of_kind, schema), f"{target}-parsed")
+    verdicts = landing_csv.file_verdicts(parsed)
+    audit = landing_csv.audit_rows(of_kind.select("file_name").distinct(), verdicts, kind)
     materialize(landing_csv.rejected_files(audit), f"{target}-rejected")
-    return materialize(landing_csv.load_files(lines, kind), target)
+    return materialize(landing_csv.accepted_rows(parsed, verdicts, schema), target)
 
 
 def load_matches_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
