@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
@@ -291,3 +291,66 @@ def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[Pipeline
         .alias("predicted_winner"),
     )
     return model, scored, auc
+
+
+# Team strength.
+
+
+def decided_matches(matches: DataFrame) -> DataFrame:
+    """One row per match whose earliest-date rows agree on both teams and a winner among them."""
+    keyed = matches.where(F.col("match_id").isNotNull())
+    first = keyed.groupBy("match_id").agg(F.min("match_date").alias("first_date"))
+    rows = keyed.join(first, "match_id").where(F.col("match_date") == F.col("first_date"))
+    return (
+        rows.groupBy("match_id")
+        .agg(
+            F.count_distinct(F.struct("team1", "team2", "winner")).alias("versions"),
+            F.first("team1").alias("team1"),
+            F.first("team2").alias("team2"),
+            F.first("winner").alias("winner"),
+        )
+        .where(
+            (F.col("versions") == 1)
+            & F.col("team1").isNotNull()
+            & F.col("team2").isNotNull()
+            & (F.col("team1") != F.col("team2"))
+            & ((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
+        )
+        .select("match_id", "team1", "team2", (F.col("winner") == F.col("team1")).cast("double").alias("label"))
+    )
+
+
+def team_strength_ratings(matches: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Bradley-Terry strengths: the log-odds scale on which teams beat each other.
+
+    Each decided match is a row with +1 for team1 and -1 for team2 over
+    the team index, built with array functions; a logistic regression of
+    "team1 won" on those rows, fitted by Spark ML, gives one coefficient
+    per team (centred to mean 0) and an intercept for being listed first.
+    The team list (one name per franchise, small whatever the number of
+    matches) is read once to fix the index order.
+    """
+    decided = decided_matches(matches).checkpoint()
+    teams = (
+        decided.select(F.col("team1").alias("team"))
+        .union(decided.select(F.col("team2").alias("team")))
+        .groupBy("team")
+        .agg(F.count(F.lit(1)).alias("matches"))
+    )
+    names = [r.team for r in teams.select("team").orderBy("team").collect()]
+    if not names:
+        return teams.select("team", F.lit(None).cast("double").alias("strength"), "matches")
+    index = F.create_map(*[item for i, name in enumerate(names) for item in (F.lit(name), F.lit(i))])
+    t1, t2 = index[F.col("team1")], index[F.col("team2")]
+    signs = F.transform(
+        F.sequence(F.lit(0), F.lit(len(names) - 1)),
+        lambda i: F.when(i == t1, F.lit(1.0)).when(i == t2, F.lit(-1.0)).otherwise(F.lit(0.0)),
+    )
+    rows = decided.select(array_to_vector(signs).alias("features"), "label")
+    model = LogisticRegression(labelCol="label", regParam=reg, maxIter=100).fit(rows)
+    coefficients = model.coefficients.toArray()
+    mean = float(coefficients.mean())
+    strengths = matches.sparkSession.createDataFrame(
+        [(name, float(c) - mean) for name, c in zip(names, coefficients)], "team string, strength double"
+    )
+    return strengths.join(teams, "team").select("team", "strength", "matches")

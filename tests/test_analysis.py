@@ -139,3 +139,25 @@ def test_similar_players_are_regular_batsmen(spark, small_dir):
     assert {r.player for r in got} == regular
     assert {r.neighbour for r in got} <= regular
     assert all(r.player != r.neighbour for r in got)
+
+
+def test_team_strength_orders_a_clear_hierarchy(spark):
+    import datetime
+
+    from crease.operators import models
+    from crease.schemas import MATCH_SCHEMA
+    from tests.fixtures import match_row
+
+    # Made-up results: A usually beats B, B usually beats C, A usually beats C.
+    results = [("A", "B", "A")] * 8 + [("A", "B", "B")] * 2 + [("B", "C", "B")] * 8 + [("B", "C", "C")] * 2
+    results += [("C", "A", "A")] * 9 + [("C", "A", "C")]
+    rows = [
+        match_row(match_id=i, match_date=datetime.date(2020, 1, 1) + datetime.timedelta(days=i), team1=t1, team2=t2, winner=w)
+        for i, (t1, t2, w) in enumerate(results)
+    ]
+    # A repeat with a conflicting winner makes its match undecided.
+    rows.append(match_row(match_id=0, match_date=datetime.date(2020, 1, 1), team1="A", team2="B", winner="B"))
+    got = {r.team: (r.strength, r.matches) for r in models.team_strength_ratings(spark.createDataFrame(rows, MATCH_SCHEMA)).collect()}
+    assert got["A"][0] > got["B"][0] > got["C"][0]
+    assert abs(sum(v[0] for v in got.values())) < 1e-9
+    assert got["A"][1] == 19 and got["B"][1] == 19
