@@ -216,32 +216,11 @@ def fit_wicket_model(features: DataFrame, seed: int = 5) -> tuple[PipelineModel,
 def match_winner_features(matches: DataFrame) -> DataFrame:
     """Per decided match: toss, venue, teams and each team's previous-season win share.
 
-    A match is its rows of the earliest date; it is used when those rows
-    agree on both teams and on a winner who is one of them. Form is the
+    Matches are those of :func:`decided_matches`. Form is the
     share of matches a team won in the season before, an aggregate per
     (team, season) joined on the season number.
     """
-    keyed = matches.where(F.col("match_id").isNotNull())
-    first = keyed.groupBy("match_id").agg(F.min("match_date").alias("first_date"))
-    rows = keyed.join(first, "match_id").where(F.col("match_date") == F.col("first_date"))
-    agreed = (
-        rows.groupBy("match_id")
-        .agg(
-            F.count_distinct(F.struct("team1", "team2", "winner")).alias("versions"),
-            F.first("team1").alias("team1"),
-            F.first("team2").alias("team2"),
-            F.first("winner").alias("winner"),
-            F.first("toss_winner").alias("toss_winner"),
-            F.first("toss_decision").alias("toss_decision"),
-            F.first("match_venue").alias("match_venue"),
-            F.year(F.first("match_date")).cast("int").alias("season"),
-        )
-        .where(
-            (F.col("versions") == 1)
-            & F.col("team1").isNotNull() & F.col("team2").isNotNull()
-            & ((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
-        )
-    )
+    agreed = decided_matches(matches)
     per_team = agreed.select(
         "season", "match_id", F.explode(F.array("team1", "team2")).alias("team"), "winner"
     )
@@ -263,7 +242,7 @@ def match_winner_features(matches: DataFrame) -> DataFrame:
             (F.col("toss_decision") == "bat").cast("double").alias("toss_bat"),
             F.coalesce("team1_form", F.lit(0.5)).alias("team1_form"),
             F.coalesce("team2_form", F.lit(0.5)).alias("team2_form"),
-            (F.col("winner") == F.col("team1")).cast("int").alias("label"),
+            "label",
         )
         .na.fill({"team1_won_toss": 0.0, "toss_bat": 0.0})
     )
@@ -297,7 +276,11 @@ def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[Pipeline
 
 
 def decided_matches(matches: DataFrame) -> DataFrame:
-    """One row per match whose earliest-date rows agree on both teams and a winner among them."""
+    """One row per match whose earliest-date rows agree on two different teams and a winner among them.
+
+    Toss, venue and season come from those rows; ``label`` is 1.0 when
+    team1 won.
+    """
     keyed = matches.where(F.col("match_id").isNotNull())
     first = keyed.groupBy("match_id").agg(F.min("match_date").alias("first_date"))
     rows = keyed.join(first, "match_id").where(F.col("match_date") == F.col("first_date"))
@@ -308,6 +291,10 @@ def decided_matches(matches: DataFrame) -> DataFrame:
             F.first("team1").alias("team1"),
             F.first("team2").alias("team2"),
             F.first("winner").alias("winner"),
+            F.first("toss_winner").alias("toss_winner"),
+            F.first("toss_decision").alias("toss_decision"),
+            F.first("match_venue").alias("match_venue"),
+            F.year(F.first("match_date")).cast("int").alias("season"),
         )
         .where(
             (F.col("versions") == 1)
@@ -316,7 +303,17 @@ def decided_matches(matches: DataFrame) -> DataFrame:
             & (F.col("team1") != F.col("team2"))
             & ((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
         )
-        .select("match_id", "team1", "team2", (F.col("winner") == F.col("team1")).cast("double").alias("label"))
+        .select(
+            "match_id",
+            "season",
+            "team1",
+            "team2",
+            "winner",
+            "toss_winner",
+            "toss_decision",
+            "match_venue",
+            (F.col("winner") == F.col("team1")).cast("double").alias("label"),
+        )
     )
 
 
