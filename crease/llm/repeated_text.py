@@ -94,19 +94,22 @@ def _split(columns: list[np.ndarray]) -> tuple[tuple[np.ndarray, ...], np.ndarra
     return _joined_runs(*(c[rows[later]] for c in (doc, start, windows))), rows[~later]
 
 
+def _dictionary(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The first of all equal phrases found so far, and merged runs of the others."""
+    (doc, start, windows), firsts = _split(columns)
+    yield _table([*(c[firsts] for c in columns), np.zeros(len(firsts), dtype=bool)])
+    # Copies found here go on as they are; their document spreads them over the tasks.
+    yield _table([doc, start, windows, doc, np.zeros_like(doc), np.ones(len(doc), dtype=bool)])
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
-        for doc_id, text in zip(doc_ids, batch.column(1), strict=True):
+        found = []
+        for doc_id, text in zip(batch.column(0).to_numpy(), batch.column(1), strict=True):
             columns = phrases(np.frombuffer(text.as_buffer(), dtype=np.uint8))
             found.append((np.full(len(columns[0]), doc_id, dtype=np.int64), *columns))
-        if not found:
-            continue
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-        (doc, start, windows), firsts = _split(columns)
-        yield _table([*(c[firsts] for c in columns), np.zeros(len(firsts), dtype=bool)])
-        # Copies found here go on as they are; their document spreads them over the tasks.
-        yield _table([doc, start, windows, doc, np.zeros_like(doc), np.ones(len(doc), dtype=bool)])
+        if found:
+            yield from _dictionary([np.concatenate(c) for c in zip(*found, strict=True)])
 
 
 def _settle(key: tuple, table: pa.Table) -> pa.Table:
@@ -125,21 +128,21 @@ def _settle(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both hashes of every window in the given runs of a document."""
-    names, found, n = ["doc_id", "start", "one", "two"], [], 0
+    """Every window in the given runs of a document, as a phrase of its own named by two hashes."""
+    found, n = [], 0
     for batch in batches:
         for doc_id, text, runs in zip(*batch.columns, strict=True):
             data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
             start, count = (runs.values.field(k).to_numpy() for k in range(2))
             at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             hashes = [StretchHashes(data, k).of(at, at + MATCH).view(np.int64) for k in range(2)]
-            found.append((np.full(len(at), doc_id.as_py()), at, *hashes))
+            found.append((np.full(len(at), doc_id.as_py()), at, np.ones_like(at), *hashes))
             n += len(at)
             if n >= BATCH_WINDOWS:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=names)
+                yield from _dictionary([np.concatenate(c) for c in zip(*found, strict=True)])
                 found, n = [], 0
     if found:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=names)
+        yield from _dictionary([np.concatenate(c) for c in zip(*found, strict=True)])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +188,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     n_bytes = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part = F.pmod(F.xxhash64("gram"), F.lit(n_bytes // GROUP_BYTES + 1)).alias("part")
     settled = _stored(parsed.groupBy(part).applyInArrow(_settle, PHRASE), "repeated-phrases")
-    open_runs = _runs_by_document(settled.where("not repeat"))
-    windows = named.join(open_runs, "doc_id").mapInArrow(_windows, "doc_id long, start long, one long, two long")
-    windows = _stored(windows, "open-windows")
-    place = F.struct("doc_id", "start")
-    first = windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    repeated = windows.join(first.select("one", "two", "first"), ["one", "two"]).where(place > F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
-    runs = _runs_by_document(settled.where("repeat").select("doc_id", "start", "windows").union(repeated))
+    windows = named.join(_runs_by_document(settled.where("not repeat")), "doc_id").mapInArrow(_windows, PHRASE)
+    single = _stored(windows.groupBy(part).applyInArrow(_settle, PHRASE).where("repeat"), "repeated-windows")
+    runs = _runs_by_document(settled.where("repeat").union(single))
     return texts.join(runs, "doc_id", "left").mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
