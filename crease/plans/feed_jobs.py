@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.schemas import FEED_COLUMNS
 from crease.session import new_output_path
 from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls, read_feed
@@ -19,7 +18,7 @@ from crease.streaming import feed as live
 
 def run_feed_ingest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     live.ingest_feed(stream, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target).select(*FEED_COLUMNS)
+    return live.read_messages(spark, target)
 
 
 def feed_ingest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +27,9 @@ def feed_ingest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_live_summary(spark: SparkSession, stream: DataFrame, summary: str, target: str, checkpoint: str) -> DataFrame:
-    live.run_live_table(stream, summary, target, checkpoint).awaitTermination()
-    return live.read_upsert_log(spark, target, ["match_id"])
+    """Take in new messages, then sum up every match from the final state of its balls."""
+    messages = run_feed_ingest(spark, stream, target, checkpoint)
+    return live.SUMMARIES[summary](live.final_ball_states(messages))
 
 
 def live_innings_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
-"""Maintain the player statistics table incrementally, one season batch at a time.
-
-The stored table holds additive totals per player (counts and sums);
-rates are derived when it is read, so merging a batch is a sum by player
-and the result after the last batch equals a full recomputation.
-
-Each batch writes a complete new version of the table (players the batch
-touched get new totals, the rest are carried over) and then appends its
-index to a commit log. A run that stops partway restarts after the last
-committed batch, so no batch is counted twice; a batch whose version was
-written but not committed is simply written again.
+"""Maintain the player statistics table incrementally, season by season.
+
+The stored table holds additive totals per season and player (counts and
+sums) in one partition per season, with a mark of the balls they were made
+from. A run compares each season's mark with that of the current balls and
+rebuilds only seasons that are new or changed, whether by new matches, late
+balls or corrections. Rates are derived when the totals are summed, so the
+result equals a full recomputation. A partition is replaced whole, so a run
+that stops partway leaves nothing half counted, and the next run goes on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import metrics as M
 from crease.operators.enrich import with_season
 from crease.operators.player_stats import PROFILE_COLUMNS
 from crease.session import new_output_path
+from crease.sources.sinks import read_or_empty
 from crease.sources.tables import read_balls, read_matches
 
 TOTAL_COLUMNS = [
@@ -34,10 +34,11 @@ TOTAL_COLUMNS = [
 
 
 def batch_totals(balls: DataFrame) -> DataFrame:
-    """Additive per-player totals of one batch of balls."""
+    """Additive totals per season and player."""
     zero = F.lit(0).cast("bigint")
     null_long = F.lit(None).cast("bigint")
     batting = balls.where(F.col("batsman").isNotNull()).select(
+        "season",
         F.col("batsman").alias("player"),
         F.col("batsman_runs").cast("bigint").alias("runs_sum"),
         F.lit(1).cast("bigint").alias("total_balls_faced"),
@@ -49,6 +50,7 @@ def batch_totals(balls: DataFrame) -> DataFrame:
         zero.alias("total_wickets"),
     )
     bowling = balls.where(F.col("bowler").isNotNull()).select(
+        "season",
         F.col("bowler").alias("player"),
         null_long.alias("runs_sum"),
         zero.alias("total_balls_faced"),
@@ -58,12 +60,12 @@ def batch_totals(balls: DataFrame) -> DataFrame:
         F.col("total_runs").cast("bigint").alias("conceded_sum"),
         F.col("dismissal_kind").isNotNull().cast("bigint").alias("total_wickets"),
     )
-    return merge_totals(batting.unionByName(bowling))
+    return merge_totals(batting.unionByName(bowling), "season", "player")
 
 
-def merge_totals(rows: DataFrame) -> DataFrame:
-    """Sum totals per player; a sum stays NULL only while all its inputs are NULL."""
-    return rows.groupBy("player").agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+def merge_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum totals per key; a sum stays NULL only while all its inputs are NULL."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
 
 def profile_from_totals(totals: DataFrame) -> DataFrame:
@@ -98,84 +100,44 @@ def profile_from_totals(totals: DataFrame) -> DataFrame:
     ).select(*PROFILE_COLUMNS)
 
 
-def _committed(spark: SparkSession, root: str) -> list[int]:
-    try:
-        log = spark.read.parquet(f"{root}/_commits")
-    except Exception as exc:  # no commit has been made yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(r.batch for r in log.select("batch").distinct().collect())
-
-
-def _version_path(root: str, batch: int) -> str:
-    return f"{root}/versions/batch={batch:05d}"
-
-
-def season_batches(balls_with_season: DataFrame) -> list[int | None]:
-    """Season order of the batches: ascending, NULL season last."""
-    seasons = [r.season for r in balls_with_season.select("season").distinct().collect()]
-    return sorted(s for s in seasons if s is not None) + ([None] if None in seasons else [])
-
-
-def apply_batches(
-    spark: SparkSession,
-    balls_with_season: DataFrame,
-    root: str,
-    batches: list[int | None],
-    stop_after: int | None = None,
-) -> int:
-    """Apply the season batches not yet committed; returns the last committed index.
-
-    ``stop_after`` stops the run once that many batches were applied in
-    this call, as an interrupted run would.
-    """
-    done = _committed(spark, root)
-    last = max(done) if done else -1
-    applied = 0
-    for index in range(last + 1, len(batches)):
-        if stop_after is not None and applied >= stop_after:
-            break
-        season = batches[index]
-        batch = balls_with_season.where(
-            F.col("season").isNull() if season is None else (F.col("season") == season)
-        )
-        totals = batch_totals(batch)
-        if index > 0:
-            previous = spark.read.parquet(_version_path(root, index - 1))
-            totals = merge_totals(previous.unionByName(totals))
-        totals.write.mode("overwrite").parquet(_version_path(root, index))
-        spark.createDataFrame([(index, season)], "batch int, season int").write.mode("append").parquet(
-            f"{root}/_commits"
-        )
-        last = index
-        applied += 1
-    return last
-
-
-def read_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The current statistics table: the latest committed version."""
-    done = _committed(spark, root)
-    if not done:
-        raise ValueError(f"no committed batch under {root}")
-    return profile_from_totals(spark.read.parquet(_version_path(root, max(done))))
+def season_marks(balls_with_season: DataFrame) -> DataFrame:
+    """A mark per season that changes with any of its balls."""
+    row = F.xxhash64(*sorted(balls_with_season.columns)).cast("decimal(38,0)")
+    return balls_with_season.groupBy("season").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(row)).alias("mark"))
 
 
 def run_incremental_profile(
     spark: SparkSession, tables_dir: str, root: str, stop_after: int | None = None
 ) -> DataFrame:
-    """Stage balls by season, apply the outstanding batches, return the table.
+    """Bring the totals under ``root`` up to date with the tables and return the statistics.
 
-    The staged copy is partitioned by season, so each batch reads only its
-    own partition.
+    ``stop_after`` ends the run after that many seasons, oldest first, as an interrupted run would.
     """
-    staged_path = f"{root}/staged_balls"
-    if not _committed(spark, root):
-        seasoned = with_season(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
-        seasoned.write.mode("overwrite").partitionBy("season").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    apply_batches(spark, staged, root, season_batches(staged), stop_after)
-    return read_profile(spark, root)
+    path = f"{root}/season_totals"
+    balls = with_season(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
+    current = {r.season: r.mark for r in season_marks(balls).collect()}  # one row per season
+    schema = T.StructType.fromDDL("player string, " + ", ".join(f"{c} bigint" for c in TOTAL_COLUMNS) + ", mark string, season int")
+    stored = {r.season: r.mark for r in read_or_empty(spark, path, schema).select("season", "mark").distinct().collect()}
+    changed = sorted((s for s in current if stored.get(s) != current[s]), key=lambda s: (s is None, s))[:stop_after]
+    if changed:
+        marks = spark.createDataFrame([(s, current[s]) for s in changed], "changed int, mark string")
+        batch = batch_totals(balls.where(_in_seasons(changed)))
+        (
+            batch.join(F.broadcast(marks), F.col("season").eqNullSafe(F.col("changed")))
+            .select(*schema.fieldNames())
+            .hint("rebalance", "season")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("season")
+            .parquet(path)
+        )
+    totals = read_or_empty(spark, path, schema).where(_in_seasons(list(current)))
+    return profile_from_totals(merge_totals(totals, "player"))
+
+
+def _in_seasons(seasons: list[int | None]) -> Column:
+    known = F.col("season").isin([s for s in seasons if s is not None])
+    return F.coalesce(known, F.lit(None in seasons))
 
 
 def incremental_player_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

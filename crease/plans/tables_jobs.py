@@ -64,17 +64,18 @@ def run_enriched_deliveries(
 ) -> DataFrame:
     """Store the venue-enriched balls partitioned by season; safe to rerun.
 
-    Dynamic partition overwrite replaces only the season partitions this
-    run writes, and a rerun after a stop rewrites them whole, so no rows
-    are lost or doubled. ``seasons`` limits the run to some seasons.
+    A full run replaces the table, so a season that lost its last match goes
+    too. ``seasons`` limits the run to some seasons, and replaces only
+    theirs. Rows are gathered by season first, which gives few files each.
     """
     balls, matches = _balls_and_matches(spark, tables_dir)
     enriched = enrich.enriched_deliveries(balls, matches)
     if seasons is not None:
         enriched = enriched.where(enriched.season.isin(*seasons))
     (
-        enriched.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        enriched.hint("rebalance", "season")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if seasons is None else "dynamic")
         .partitionBy("season")
         .parquet(target)
     )

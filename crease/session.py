@@ -16,30 +16,33 @@ OUTPUT_DIR_CONF = "spark.crease.output.dir"
 
 
 def build_session(
-    master: str = "local[8]",
+    master: str | None = None,
     app_name: str = "crease",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the settings this library relies on.
 
     Adaptive execution re-plans joins from measured sizes, coalesces small
-    shuffle partitions and splits skewed ones. ``checkpoint_dir`` is only
+    shuffle partitions and splits skewed ones. The master and the number of
+    shuffle partitions stay as submitted unless given here. ``checkpoint_dir`` is only
     applied when the cluster has not set ``spark.checkpoint.dir`` itself.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

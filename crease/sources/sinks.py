@@ -7,7 +7,10 @@ partial rows behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # CSV dialect for chart exports: comma-separated, one header line, fields
 # with commas or quotes double-quoted with inner quotes doubled, NULL as an
@@ -25,6 +28,10 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+#: What a quoted empty field reads as before it becomes empty text; no name holds this control character.
+EMPTY_MARK = "\x01"
+
+
 def materialize(
     df: DataFrame,
     path: str,
@@ -51,11 +58,23 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_exported_csv(df_schema, spark, path: str) -> DataFrame:
-    """Read files written by :func:`export_csv` back with their schema."""
-    return (
+    """Read files written by :func:`export_csv` back with their schema; empty text stays apart from NULL."""
+    back = (
         spark.read.schema(df_schema)
-        .options(**CSV_EXPORT_OPTIONS)
+        .options(**CSV_EXPORT_OPTIONS | {"emptyValue": EMPTY_MARK})
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .csv(path)
     )
+    texts = {f.name for f in df_schema.fields if isinstance(f.dataType, T.StringType)}
+    return back.select(*[F.when(F.col(c) == EMPTY_MARK, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in back.columns])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or no rows while nothing has been written to ``path``."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

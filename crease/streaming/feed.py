@@ -7,28 +7,20 @@ arrival order and unchanged by redelivered copies, so corrections and
 duplicates need no special handling beyond it.
 
 Streaming jobs keep their progress in a checkpoint folder, which must be
-on shared storage (by default under ``spark.checkpoint.dir``). Sinks are
-either Spark's file sink, which commits each batch exactly once through
-its metadata log, or a batch-keyed upsert log written by ``foreachBatch``
-in which a replayed batch overwrites its own partition.
+on shared storage (by default under ``spark.checkpoint.dir``). Messages are
+kept for good, and scores are derived from all of them, so a correction that
+comes weeks late changes its own ball and nothing else.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from crease.functions import metrics as M
 from crease.schemas import BALL_COLUMNS, BALL_KEY, FEED_COLUMNS, FEED_SCHEMA
-
-# Seconds a match's live state is kept after its last message arrives;
-# longer than the latest a correction or a late report can come.
-DEFAULT_STATE_IDLE_SECONDS = 48 * 3600
-
+from crease.sources.sinks import read_or_empty
 
 def read_feed_stream(
     spark: SparkSession, path: str, base_path: str | None = None, max_files_per_trigger: int | None = None
@@ -45,7 +37,8 @@ def read_feed_stream(
 def feed_table_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the stored ``ball_feed`` table, whether it is one file or a folder."""
     root = tables_dir.rstrip("/")
-    return read_feed_stream(spark, f"{root}/ball_feed.parquet*", root, max_files_per_trigger)
+    # A pattern that only this name fits: a stream reads a single file by pattern, not by path.
+    return read_feed_stream(spark, f"{root}/ball_feed.parque[t]", root, max_files_per_trigger)
 
 
 # Batch views of the feed.
@@ -155,24 +148,49 @@ def runs_per_window(messages: DataFrame, width: str = "5 minutes") -> DataFrame:
 # Streaming jobs.
 
 
-def ingest_feed(stream: DataFrame, target: str, checkpoint: str, dedup_within: str = "1 hour"):
-    """Append each distinct message to a Parquet table exactly once.
+def message_writer(target: str):
+    """A foreachBatch function storing each message once, however late a copy of it comes.
 
-    Copies of a message are identical rows, so deduplication keyed on
-    msg_id keeps state only for the ``dedup_within`` horizon of arrival
-    time. The file sink and the checkpoint together make every restart
-    resume without loss or repeats.
+    Messages lie in partitions by the day they were received and by batch. Copies of a message are
+    identical, so a batch is compared with the stored messages of its own days only, and a replayed
+    batch overwrites its own partitions.
     """
-    deduped = stream.withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["msg_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = distinct_messages(batch.select(*FEED_COLUMNS)).withColumn("day", F.to_date("received_at"))
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
+        stored = read_or_empty(batch.sparkSession, target, schema)
+        stored = stored.where(F.col("day").between(first, last) & (F.col("batch_id") != batch_id))
+        (
+            new.join(stored.select("day", "msg_id"), ["day", "msg_id"], "left_anti")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(target)
+        )
+
+    return write
+
+
+def ingest_feed(stream: DataFrame, target: str, checkpoint: str):
+    """Start adding each distinct message of the feed to the message table, exactly once across restarts."""
     return (
-        deduped.writeStream.format("parquet")
+        stream.writeStream.foreachBatch(message_writer(target))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(target)
+        .start()
     )
 
 
+def read_messages(spark: SparkSession, target: str) -> DataFrame:
+    """All messages stored so far."""
+    return spark.read.parquet(target).select(*FEED_COLUMNS)
+
+
 def window_stream(
     stream: DataFrame, target: str, checkpoint: str, width: str = "5 minutes", lateness: str = "10 minutes"
 ):
@@ -204,101 +222,6 @@ def windows_with_open(spark: SparkSession, closed_path: str, feed: DataFrame, wi
     return closed.select(*current.columns).unionByName(still_open)
 
 
-# Live per-match state.
-
-_STATE_COLUMNS = [
-    "inning", "over", "ball", "revision", "received_us", "msg_id", "batting_team", "bowler",
-    "total_runs", "is_wicket", "extras", "dismissal_kind", "event_us",
-]
-
-INNINGS_SCORE_SCHEMA = (
-    "match_id bigint, inning int, batting_team string, runs bigint, wickets bigint, "
-    "legal_balls bigint, last_event_time timestamp"
-)
-BOWLER_FIGURES_SCHEMA = (
-    "match_id bigint, bowler string, legal_balls bigint, runs_conceded bigint, wickets bigint, "
-    "economy_rate double"
-)
-
-
-def _legal(frame: pd.DataFrame) -> pd.Series:
-    return ~frame["extras"].isin(M.ILLEGAL_EXTRAS)
-
-
-def _innings_rows(match_id: int, balls: pd.DataFrame) -> pd.DataFrame:
-    frame = balls.assign(legal=_legal(balls), wicket=balls["is_wicket"] == 1)
-    grouped = frame.groupby(["inning", "batting_team"], dropna=False)
-    out = grouped.agg(
-        runs=("total_runs", "sum"),
-        wickets=("wicket", "sum"),
-        legal_balls=("legal", "sum"),
-        last_event_us=("event_us", "max"),
-    ).reset_index()
-    out.insert(0, "match_id", match_id)
-    out["last_event_time"] = pd.to_datetime(out.pop("last_event_us"), unit="us", utc=True)
-    return out.astype({"inning": "Int32", "runs": "Int64", "wickets": "Int64", "legal_balls": "Int64"})
-
-
-def _bowler_rows(match_id: int, balls: pd.DataFrame) -> pd.DataFrame:
-    kind = balls["dismissal_kind"]
-    wicket = (balls["is_wicket"] == 1) & kind.notna() & ~kind.isin(M.NON_BOWLER_DISMISSALS)
-    frame = balls.assign(legal=_legal(balls), wicket=wicket)
-    out = frame.groupby("bowler", dropna=False).agg(
-        legal_balls=("legal", "sum"), runs_conceded=("total_runs", "sum"), wickets=("wicket", "sum")
-    ).reset_index()
-    out.insert(0, "match_id", match_id)
-    legal = out["legal_balls"].astype("float64")
-    out["economy_rate"] = (out["runs_conceded"].astype("float64") * 6.0 / legal).where(legal > 0)
-    return out.astype({"legal_balls": "Int64", "runs_conceded": "Int64", "wickets": "Int64"})
-
-
-SUMMARIES = {"innings": (_innings_rows, INNINGS_SCORE_SCHEMA), "bowler": (_bowler_rows, BOWLER_FIGURES_SCHEMA)}
-
-
-def _fold_match(summary: str, idle_ms: int):
-    summarize, _ = SUMMARIES[summary]
-
-    def fold(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = [pd.DataFrame(json.loads(state.get[0]), columns=_STATE_COLUMNS)] if state.exists else []
-        parts.extend(pdf[_STATE_COLUMNS] for pdf in batches)
-        balls = pd.concat([p for p in parts if len(p)], ignore_index=True)
-        balls = balls.sort_values(["revision", "received_us", "msg_id"]).drop_duplicates(
-            ["inning", "over", "ball"], keep="last"
-        )
-        state.update((balls.to_json(orient="records"),))
-        state.setTimeoutTimestamp(int(balls["received_us"].max() // 1000) + idle_ms)
-        yield summarize(int(key[0]), balls)
-
-    return fold
-
-
-def live_match_updates(stream: DataFrame, summary: str, idle_seconds: int = DEFAULT_STATE_IDLE_SECONDS) -> DataFrame:
-    """Per updated match, its current summary rows from final ball states.
-
-    State is one small table of ball states per match (a match has a few
-    hundred balls), kept in the checkpointed state store and dropped
-    ``idle_seconds`` after the match's last message arrives.
-    """
-    _, schema = SUMMARIES[summary]
-    prepared = stream.withColumn("received_us", F.unix_micros("received_at")).withColumn(
-        "event_us", F.unix_micros("event_time")
-    )
-    return (
-        prepared.withWatermark("received_at", f"{int(idle_seconds)} seconds")
-        .groupBy("match_id")
-        .applyInPandasWithState(
-            _fold_match(summary, int(idle_seconds) * 1000),
-            outputStructType=schema,
-            stateStructType="balls string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
 def upsert_log_writer(target: str):
     """A foreachBatch function storing each batch under its batch id.
 
@@ -325,18 +248,8 @@ def read_upsert_log(spark: SparkSession, target: str, key: list[str]) -> DataFra
     return log.join(latest, [*key, "batch_id"], "left_semi").drop("batch_id")
 
 
-def run_live_table(
-    stream: DataFrame, summary: str, target: str, checkpoint: str, idle_seconds: int = DEFAULT_STATE_IDLE_SECONDS
-):
-    """Start the live summary stream, upserting rows per match into ``target``."""
-    return (
-        live_match_updates(stream, summary, idle_seconds)
-        .writeStream.foreachBatch(upsert_log_writer(target))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
+#: Live summaries by name, each made from the final ball states of all stored messages.
+SUMMARIES = {"innings": innings_score, "bowler": bowler_figures}
 
 
 # Reference SQL (DuckDB) stating what the feed reports return.

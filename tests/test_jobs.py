@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from crease.operators import models, player_stats, quality
 from crease.plans import incremental_profile, model_jobs, tables_jobs
-from crease.schemas import BALL_SCHEMA
+from crease.schemas import BALL_SCHEMA, MATCH_SCHEMA
 from crease.sources.sinks import export_csv, read_exported_csv
 from crease.sources.tables import read_balls, read_matches
 from tests.conftest import assert_same_rows
-from tests.fixtures import ball_row
+from tests.fixtures import ball_row, match_row
 
 
 def test_incremental_profile_restart_equals_full(spark, small_dir, scratch_dir):
@@ -28,6 +29,32 @@ def test_incremental_profile_restart_equals_full(spark, small_dir, scratch_dir):
     assert_same_rows(rerun.collect(), full.collect())
 
 
+def _write_tables(spark, folder, balls, matches):
+    spark.createDataFrame(balls, BALL_SCHEMA).write.parquet(os.path.join(folder, "ball_records.parquet"))
+    spark.createDataFrame(matches, MATCH_SCHEMA).write.parquet(os.path.join(folder, "match_records.parquet"))
+    return folder
+
+
+def test_incremental_profile_takes_in_new_seasons_and_late_balls(spark, scratch_dir):
+    first, second = (ball_row(match_id=m, batsman="A", ball=1) for m in (1, 2))
+    days = [match_row(match_id=1, match_date=date(2019, 4, 1)), match_row(match_id=2, match_date=date(2020, 4, 1))]
+    before = _write_tables(spark, os.path.join(scratch_dir, "before"), [first], days)
+    after = _write_tables(spark, os.path.join(scratch_dir, "after"), [first, ball_row(match_id=1, batsman="A", ball=2), second], days)
+    root = os.path.join(scratch_dir, "profile")
+    for tables, balls in ((before, 1), (after, 3), (after, 3)):
+        table = incremental_profile.run_incremental_profile(spark, tables, root)
+        assert table.where("player = 'A'").first().total_balls_faced == balls
+
+
+def test_enriched_deliveries_drop_a_season_without_matches(spark, scratch_dir):
+    balls = [ball_row(match_id=1), ball_row(match_id=2)]
+    before = _write_tables(spark, os.path.join(scratch_dir, "before"), balls, [match_row(match_id=1, match_date=date(2019, 4, 1)), match_row(match_id=2, match_date=date(2020, 4, 1))])
+    after = _write_tables(spark, os.path.join(scratch_dir, "after"), balls, [match_row(match_id=1, match_date=date(2020, 3, 1)), match_row(match_id=2, match_date=date(2020, 4, 1))])
+    target = os.path.join(scratch_dir, "enriched")
+    tables_jobs.run_enriched_deliveries(spark, before, target)
+    assert [r.season for r in tables_jobs.run_enriched_deliveries(spark, after, target).collect()] == [2020, 2020]
+
+
 def test_enriched_deliveries_rerun_replaces_partitions(spark, small_dir, scratch_dir):
     target = os.path.join(scratch_dir, "enriched")
     first = tables_jobs.run_enriched_deliveries(spark, small_dir, target).collect()
@@ -44,6 +71,7 @@ def test_export_round_trip_keeps_awkward_names(spark, scratch_dir):
         ball_row(batsman='Smith, "Jr"', bowler="Zoë Ångström", batsman_runs=4, total_runs=4, dismissal_kind="caught"),
         ball_row(batsman="Zoë Ångström", bowler='Smith, "Jr"', batsman_runs=0, total_runs=1),
         ball_row(batsman="Plain", bowler="Plain", batsman_runs=6, total_runs=6),
+        ball_row(batsman="", bowler="Plain", batsman_runs=1, total_runs=1),
     ]
     profile = player_stats.player_profile(spark.createDataFrame(rows, BALL_SCHEMA))
     target = os.path.join(scratch_dir, "csv")

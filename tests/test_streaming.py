@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from crease.plans import feed_jobs
-from crease.schemas import FEED_COLUMNS
+from crease.schemas import FEED_COLUMNS, FEED_SCHEMA
 from crease.sources.tables import read_balls, read_feed
 from crease.streaming import feed as live
 from crease.streaming import landing
@@ -53,6 +54,31 @@ def test_live_innings_score_survives_restart(spark, small_dir, scratch_dir):
     assert_same_rows(got.collect(), expected.collect())
 
 
+# Made-up messages of one innings.
+def _message(msg_id, received_at, ball=1, revision=0, runs=1):
+    row = dict.fromkeys(FEED_COLUMNS)
+    event = datetime(2020, 4, 1, 14, 0)
+    return row | {"msg_id": msg_id, "revision": revision, "event_time": event, "received_at": received_at, "match_id": 1,
+                  "inning": 1, "over": 0, "ball": ball, "batsman_runs": runs, "total_runs": runs, "batting_team": "T"}
+
+
+def test_late_messages_and_corrections_change_only_their_ball(spark, scratch_dir):
+    source, target, checkpoint = (os.path.join(scratch_dir, n) for n in ("feed", "table", "checkpoint"))
+    start = datetime(2020, 4, 1, 14, 0)
+    landings = [
+        [_message(1, start, ball=1, runs=4), _message(2, start + timedelta(minutes=1), ball=2, runs=6)],
+        [_message(3, start - timedelta(hours=3), ball=3, runs=2), _message(1, start, ball=1, runs=4)],  # late, and a copy
+        [_message(4, start + timedelta(days=30), ball=2, revision=1, runs=1)],  # a correction weeks later
+    ]
+    totals = []
+    for messages in landings:
+        spark.createDataFrame(messages, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        got = feed_jobs.run_live_summary(spark, live.read_feed_stream(spark, source), "innings", target, checkpoint)
+        totals += [r.runs for r in got.collect()]
+    assert totals == [10, 12, 7]
+    assert sorted(r.msg_id for r in live.read_messages(spark, target).collect()) == [1, 2, 3, 4]
+
+
 def test_live_bowler_figures_match_batch(spark, small_dir, scratch_dir):
     target, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
     stream = live.feed_table_stream(spark, small_dir)
