@@ -97,6 +97,7 @@ def _split(columns: list[np.ndarray]) -> tuple[tuple[np.ndarray, ...], np.ndarra
 def _dictionary(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The first of all equal phrases found so far, and merged runs of the others."""
     (doc, start, windows), firsts = _split(columns)
+    firsts.sort()  # neighbours in a document compress better on their way to other tasks
     yield _table([*(c[firsts] for c in columns), np.zeros(len(firsts), dtype=bool)])
     # Copies found here go on as they are; their document spreads them over the tasks.
     yield _table([doc, start, windows, doc, np.zeros_like(doc), np.ones(len(doc), dtype=bool)])
@@ -136,6 +137,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, count = (runs.values.field(k).to_numpy() for k in range(2))
             at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             hashes = [StretchHashes(data, k).of(at, at + MATCH).view(np.int64) for k in range(2)]
+            hashes[1] >>= 32  # 96 bits in all tell windows apart
             found.append((np.full(len(at), doc_id.as_py()), at, np.ones_like(at), *hashes))
             n += len(at)
             if n >= BATCH_WINDOWS:
