@@ -26,17 +26,22 @@ def match_lookup(matches: DataFrame) -> DataFrame:
 
 
 def with_season(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every ball row plus ``season``; row count unchanged, orphans get NULL."""
+    """Every ball row plus ``season``; row count unchanged, orphans get NULL.
+
+    Works on any table with a match_id. Reports by season sum balls per
+    match first and look up the season of those sums, so the ball table
+    itself is never shuffled for this join.
+    """
     seasons = match_lookup(matches).select("match_id", "season")
     return balls.join(seasons, "match_id", "left").select(*balls.columns, "season")
 
 
 def with_match_weight(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Ball rows plus ``season`` and ``match_rows`` (0 for orphan balls).
+    """Balls, or sums of balls per match, plus ``season`` and ``match_rows`` (0 for orphans).
 
-    ``match_rows`` is the number of match rows that share the ball's
-    match_id. Pairing a ball with each of its match rows and counting the
-    pairs equals weighting the ball by ``match_rows``, without the join
+    ``match_rows`` is the number of match rows that share the match_id.
+    Pairing a ball with each of its match rows and counting the pairs
+    equals weighting the ball by ``match_rows``, without the join
     multiplying rows.
     """
     lookup = match_lookup(matches).select("match_id", "season", "match_rows")

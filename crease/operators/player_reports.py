@@ -1,8 +1,8 @@
 """Player reports: phases of an innings, form over seasons, matchups and value.
 
-Every report aggregates ball rows per player key first; the windows used
-for ranks and running totals then see one row per (player, season) or
-per (bowler, kind), never one row per ball.
+Every report aggregates ball rows per player key first; season lookups and
+the windows used for ranks and running totals then see one row per
+(player, match), (player, season) or (bowler, kind), never one per ball.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import metrics as M
 from crease.functions.ranking import asc_last, desc_first, top_k
-from crease.operators.enrich import match_lookup
+from crease.operators.enrich import match_lookup, with_season
 
 # Overs of the powerplay, middle and death phases of a 20-over innings.
 POWERPLAY_OVERS = (0, 5)
@@ -81,15 +81,18 @@ def extras_by_type(balls: DataFrame) -> DataFrame:
     )
 
 
-def _season_runs(balls_with_season: DataFrame) -> DataFrame:
+def _season_runs(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Runs and balls per (season, batsman), the NULL name included."""
+    per_match = balls.groupBy("match_id", "batsman").agg(M.runs_off_bat().alias("runs"), M.balls().alias("balls"))
     return (
-        balls_with_season.where(F.col("season").isNotNull() & F.col("batsman").isNotNull())
+        with_season(per_match, matches)
+        .where(F.col("season").isNotNull())
         .groupBy("season", "batsman")
-        .agg(M.runs_off_bat().alias("runs"), M.balls().alias("balls"))
+        .agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
     )
 
 
-def season_rank_batsmen(balls_with_season: DataFrame) -> DataFrame:
+def season_rank_batsmen(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Dense rank of batsmen by runs within each season.
 
     A dense rank is the position of the runs value among the season's
@@ -97,7 +100,7 @@ def season_rank_batsmen(balls_with_season: DataFrame) -> DataFrame:
     season total), so they are ranked in a small window and joined back;
     no task ever holds all the batsmen of a season.
     """
-    per_batsman = _season_runs(balls_with_season)
+    per_batsman = _season_runs(balls, matches).where(F.col("batsman").isNotNull())
     values = per_batsman.select("season", "runs").distinct()
     per_season = Window.partitionBy("season").orderBy(F.col("runs").desc_nulls_last())
     ranks = values.select(
@@ -109,10 +112,10 @@ def season_rank_batsmen(balls_with_season: DataFrame) -> DataFrame:
     return per_batsman.join(ranks, matched).select("season", "batsman", "runs", "balls", "rank")
 
 
-def cumulative_career_runs(balls_with_season: DataFrame) -> DataFrame:
+def cumulative_career_runs(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Runs per (batsman, season) and the running career total."""
     career = Window.partitionBy("batsman").orderBy("season").rowsBetween(Window.unboundedPreceding, 0)
-    return _season_runs(balls_with_season).select(
+    return _season_runs(balls, matches).where(F.col("batsman").isNotNull()).select(
         "batsman",
         "season",
         F.col("runs").alias("season_runs"),
@@ -131,25 +134,26 @@ def dismissal_mix_by_bowler(balls: DataFrame) -> DataFrame:
     return per_kind.withColumn("share", M.ratio(F.col("dismissals"), bowler_total))
 
 
-def recent_form(balls_with_season: DataFrame, recent_seasons: int = 3) -> DataFrame:
+def recent_form(balls: DataFrame, matches: DataFrame, recent_seasons: int = 3) -> DataFrame:
     """Strike rate over the latest seasons against the career figure.
 
-    The latest season is one scalar, read with a global aggregate before
-    the per-batsman aggregation is planned.
+    Runs per season and batsman are checkpointed to the shared checkpoint
+    folder, so that finding the latest season costs no second pass over
+    the balls.
     """
-    dated = balls_with_season.where(F.col("season").isNotNull())
-    latest = dated.agg(F.max("season")).first()[0]
+    per_season = _season_runs(balls, matches).checkpoint()
+    latest = per_season.agg(F.max("season")).first()[0]
     if latest is None:
         latest = 0
     recent = F.col("season") >= F.lit(int(latest) - (recent_seasons - 1))
     stats = (
-        dated.where(F.col("batsman").isNotNull())
+        per_season.where(F.col("batsman").isNotNull())
         .groupBy("batsman")
         .agg(
-            M.balls().alias("career_balls"),
-            M.runs_off_bat().alias("career_runs"),
-            F.count_if(recent).alias("recent_balls"),
-            F.sum(F.when(recent, F.col("batsman_runs"))).alias("recent_runs"),
+            F.sum("balls").alias("career_balls"),
+            F.sum("runs").alias("career_runs"),
+            F.sum(F.when(recent, F.col("balls")).otherwise(0)).alias("recent_balls"),
+            F.sum(F.when(recent, F.col("runs"))).alias("recent_runs"),
         )
     )
     return stats.select(
@@ -180,31 +184,37 @@ def innings_phase() -> F.Column:
     )
 
 
-def phase_scoring(balls_with_season: DataFrame) -> DataFrame:
+def phase_scoring(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Runs, wickets and run rate per (batting team, season, phase)."""
-    return (
-        balls_with_season.where(
-            F.col("inning").isin(1, 2) & F.col("season").isNotNull() & F.col("over").between(0, 19)
-        )
-        .groupBy("batting_team", "season", innings_phase().alias("phase"))
+    per_match = (
+        balls.where(F.col("inning").isin(1, 2) & F.col("over").between(0, 19))
+        .groupBy("match_id", "batting_team", innings_phase().alias("phase"))
         .agg(
             M.balls().alias("balls"),
             M.runs_total().alias("runs"),
             F.count_if(F.col("is_wicket") == 1).alias("wickets"),
         )
+    )
+    return (
+        with_season(per_match, matches)
+        .where(F.col("season").isNotNull())
+        .groupBy("batting_team", "season", "phase")
+        .agg(*[F.sum(c).alias(c) for c in ("balls", "runs", "wickets")])
         .withColumn("run_rate", M.ratio("runs", "balls", 6.0))
     )
 
 
-def franchise_name_history(balls_with_season: DataFrame) -> DataFrame:
+def franchise_name_history(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """First and last season and matches of every team name seen batting."""
+    appearances = balls.where(F.col("batting_team").isNotNull()).select("match_id", "batting_team").distinct()
     return (
-        balls_with_season.where(F.col("season").isNotNull() & F.col("batting_team").isNotNull())
+        with_season(appearances, matches)
+        .where(F.col("season").isNotNull())
         .groupBy(F.col("batting_team").alias("team"))
         .agg(
             F.min("season").alias("first_season"),
             F.max("season").alias("last_season"),
-            F.count_distinct("match_id").alias("matches"),
+            F.count(F.lit(1)).alias("matches"),
         )
     )
 

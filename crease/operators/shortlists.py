@@ -25,25 +25,27 @@ def batting_summary(balls: DataFrame, matches: DataFrame | None = None) -> DataF
 
     With ``matches``, also ``seasons`` and the ``matched_*`` totals, which
     count each ball once per match row of its match_id (orphan balls 0).
+    Those are looked up for the sums of each match, not for every ball.
     """
-    aggs = [
-        M.runs_off_bat().alias("total_runs"),
-        M.balls().alias("total_balls"),
-        M.dismissals().alias("outs"),
-        M.count_runs_of(4).alias("fours"),
-        M.count_runs_of(6).alias("sixes"),
-    ]
-    source = balls
-    if matches is not None:
-        source = with_match_weight(balls, matches)
-        weight = F.col("match_rows")
-        aggs += [
-            M.seasons_played().alias("seasons"),
-            F.sum(weight).alias("matched_balls"),
-            F.sum(F.col("batsman_runs") * weight).alias("matched_runs"),
-            F.sum(F.when(F.col("dismissal_kind").isNotNull(), weight).otherwise(0)).alias("matched_outs"),
-        ]
-    return source.groupBy("batsman").agg(*aggs)
+    aggs = {
+        "total_runs": M.runs_off_bat(),
+        "total_balls": M.balls(),
+        "outs": M.dismissals(),
+        "fours": M.count_runs_of(4),
+        "sixes": M.count_runs_of(6),
+    }
+    totals = [total.alias(name) for name, total in aggs.items()]
+    if matches is None:
+        return balls.groupBy("batsman").agg(*totals)
+    per_match = with_match_weight(balls.groupBy("match_id", "batsman").agg(*totals), matches)
+    weight = F.col("match_rows")
+    return per_match.groupBy("batsman").agg(
+        *[F.sum(name).alias(name) for name in aggs],
+        M.seasons_played().alias("seasons"),
+        F.sum(F.col("total_balls") * weight).alias("matched_balls"),
+        F.sum(F.col("total_runs") * weight).alias("matched_runs"),
+        F.sum(F.col("outs") * weight).alias("matched_outs"),
+    )
 
 
 def bowling_summary(balls: DataFrame) -> DataFrame:

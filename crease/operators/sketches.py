@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import metrics as M
+from crease.operators.enrich import with_season
 
 # Quantiles reported for batting strike rate.
 STRIKE_RATE_QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
-def approx_distinct_batsmen_per_season(balls_with_season: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_batsmen_per_season(balls: DataFrame, matches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct batsmen per non-NULL season (relative std. error ``rsd``)."""
+    appearances = balls.select("match_id", "batsman").distinct()
     return (
-        balls_with_season.where(F.col("season").isNotNull())
+        with_season(appearances, matches)
+        .where(F.col("season").isNotNull())
         .groupBy("season")
         .agg(F.approx_count_distinct("batsman", rsd).alias("batsmen"))
     )
@@ -67,13 +70,14 @@ def approx_top_boundary_hitters(balls: DataFrame, share: float = 0.01) -> DataFr
     )
 
 
-def stratified_ball_sample(balls_with_season: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each ball independently with probability ``fraction``.
+def stratified_ball_sample(balls: DataFrame, matches: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keep each ball independently with probability ``fraction``, and add its season.
 
     Every season stratum, the NULL season included, keeps the same
-    expected share, whatever its size; no row is repeated.
+    expected share, whatever its size; no row is repeated. Only sampled
+    balls are joined.
     """
-    return balls_with_season.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return with_season(balls.sample(withReplacement=False, fraction=fraction, seed=seed), matches)
 
 
 # Reference SQL (DuckDB) stating the exact values the estimates approximate.

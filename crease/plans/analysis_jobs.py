@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import enrich, graph, similarity, sketches
+from crease.operators import graph, similarity, sketches
 from crease.sources.tables import read_balls, read_matches
 
 
-def _seasoned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.with_season(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
-
-
 def approx_distinct_batsmen_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_batsmen_per_season(_seasoned(spark, tables_dir))
+    return sketches.approx_distinct_batsmen_per_season(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def approx_strike_rate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +21,7 @@ def approx_top_boundary_hitters(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stratified_ball_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.stratified_ball_sample(_seasoned(spark, tables_dir))
+    return sketches.stratified_ball_sample(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def batsman_bowler_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,16 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import enrich, match_reports, player_reports, quality, scorecards
+from crease.operators import match_reports, player_reports, quality, scorecards
 from crease.session import new_output_path
 from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls, read_matches, read_prices
 
 
-def _seasoned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.with_season(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
-
-
 # Scorecards.
 
 
@@ -113,11 +109,11 @@ def extras_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_rank_batsmen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_reports.season_rank_batsmen(_seasoned(spark, tables_dir))
+    return player_reports.season_rank_batsmen(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def cumulative_career_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_reports.cumulative_career_runs(_seasoned(spark, tables_dir))
+    return player_reports.cumulative_career_runs(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def dismissal_mix_by_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +121,7 @@ def dismissal_mix_by_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_reports.recent_form(_seasoned(spark, tables_dir))
+    return player_reports.recent_form(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def batsman_vs_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,11 +129,11 @@ def batsman_vs_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phase_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_reports.phase_scoring(_seasoned(spark, tables_dir))
+    return player_reports.phase_scoring(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def franchise_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_reports.franchise_name_history(_seasoned(spark, tables_dir))
+    return player_reports.franchise_name_history(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
 
 
 def best_value_picks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def player_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     balls, matches = _balls_and_matches(spark, tables_dir)
-    return player_stats.season_performance(enrich.with_season(balls, matches))
+    return player_stats.season_performance(balls, matches)
 
 
 def strike_rate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

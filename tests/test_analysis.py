@@ -12,8 +12,9 @@ from tests.conftest import data_dir
 
 
 def test_approx_distinct_within_five_percent(spark, small_dir):
-    seasoned = enrich.with_season(read_balls(spark, small_dir), read_matches(spark, small_dir))
-    got = {r.season: r.batsmen for r in sketches.approx_distinct_batsmen_per_season(seasoned).collect()}
+    balls, matches = read_balls(spark, small_dir), read_matches(spark, small_dir)
+    seasoned = enrich.with_season(balls, matches)
+    got = {r.season: r.batsmen for r in sketches.approx_distinct_batsmen_per_season(balls, matches).collect()}
     exact = {
         r.season: r.n
         for r in seasoned.where("season IS NOT NULL")
@@ -57,9 +58,10 @@ def test_heavy_hitters_are_exact(spark, small_dir):
 
 def test_sample_keeps_about_one_percent_of_each_large_season(spark):
     big = data_dir("sf0.1")
-    seasoned = enrich.with_season(read_balls(spark, big), read_matches(spark, big))
-    sizes = {r.season: r["count"] for r in seasoned.groupBy("season").count().collect()}
-    kept = {r.season: r["count"] for r in sketches.stratified_ball_sample(seasoned).groupBy("season").count().collect()}
+    balls, matches = read_balls(spark, big), read_matches(spark, big)
+    sizes = {r.season: r["count"] for r in enrich.with_season(balls, matches).groupBy("season").count().collect()}
+    sample = sketches.stratified_ball_sample(balls, matches)
+    kept = {r.season: r["count"] for r in sample.groupBy("season").count().collect()}
     large = [s for s, n in sizes.items() if n >= 10_000]
     assert large
     for season in large:

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from crease.operators import enrich, player_stats, reports, scorecards, shortlists
+from crease.operators import enrich, player_reports, player_stats, reports, scorecards, shortlists, sketches
 from crease.sources.tables import read_balls, read_matches
 
 
@@ -58,3 +58,33 @@ def test_partial_aggregation_before_shuffle(spark, small_dir):
     text = plan(player_stats.player_profile(read_balls(spark, small_dir)))
     # Each side aggregates before and after its exchange.
     assert text.count("HashAggregate") >= 4
+
+
+def test_balls_are_summed_per_match_before_seasons_are_joined(spark, small_dir):
+    balls, matches = read_balls(spark, small_dir), read_matches(spark, small_dir)
+    frames = [
+        shortlists.batting_summary(balls, matches),
+        player_stats.season_performance(balls, matches),
+        player_reports.season_rank_batsmen(balls, matches),
+        player_reports.cumulative_career_runs(balls, matches),
+        player_reports.phase_scoring(balls, matches),
+        player_reports.franchise_name_history(balls, matches),
+        sketches.approx_distinct_batsmen_per_season(balls, matches),
+    ]
+    for df in frames:
+        tree = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in tree]
+        scans = [at for at, line in enumerate(tree) if "Relation" in line and "batsman#" in line]
+        assert scans
+        for at in scans:
+            above, level = [], depth[at]
+            for k in range(at - 1, -1, -1):
+                if depth[k] < level:
+                    level = depth[k]
+                    above.append(tree[k].strip(" :+-").split()[0])
+            assert above.index("Aggregate") < above.index("Join"), "\n".join(tree)
+
+
+def test_recent_form_reads_the_balls_once(spark, small_dir):
+    form = player_reports.recent_form(read_balls(spark, small_dir), read_matches(spark, small_dir))
+    assert "ball_records" not in plan(form)
