@@ -126,6 +126,31 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert expected[1:6] == [0] * 5
 
 
+def test_loose_copies_equal_brute_force(spark):
+    rng, words = random.Random(8), _prose(5, 400).split(" ")
+    texts = []
+    for k in range(150):
+        part = words[: 120 if k % 2 else 400]
+        changed = set(rng.sample(range(len(part)), rng.randint(0, len(part) // 12)))
+        texts.append(" ".join(f"new{k}" if at in changed else w for at, w in enumerate(part)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split(" ") for t in texts)]
+    found = sorted(near_duplicates.find_near_duplicates(_documents(spark, texts)).collect())
+    assert [r.component_id for r in found] == _components_by_force(sets)
+
+
+def test_sketches_keep_similar_sets():
+    rng = np.random.default_rng(4)
+    for size in (8, 150, 400, 5000):
+        for _ in range(50):
+            union = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            alone = size // 4  # so that exactly three quarters are common to both
+            one, other = np.unique(union[: size - alone // 2]), np.unique(union[alone - alone // 2 :])
+            stranger = np.unique(np.concatenate([one[: size // 4], rng.integers(0, 1 << 63, size, dtype=np.uint64)]))
+            others = np.stack([near_duplicates.sketch(other), near_duplicates.sketch(stranger)])
+            kept = near_duplicates.near_by_sketch(near_duplicates.sketch(one), len(one), others, np.array([len(other), len(stranger)]))
+            assert kept[0] and not (kept[1] and size > 8)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (101, 101), (100, 101)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
