@@ -105,12 +105,13 @@ ROLE_FEATURES = [
 ]
 
 
-def role_cluster_features(balls: DataFrame, min_balls: int = 120) -> DataFrame:
-    """Per player with at least ``min_balls`` involvement: rates and batting share of balls."""
+def role_cluster_features(balls: DataFrame) -> DataFrame:
+    """Per player: balls faced or bowled, rates and the batting share of those balls."""
     profile = player_profile(balls)
     involved = F.col("total_balls_faced") + F.col("total_balls_bowled")
-    return profile.where(involved >= min_balls).select(
+    return profile.select(
         "player",
+        involved.alias("balls"),
         F.coalesce("batting_strike_rate", F.lit(0.0)).alias("batting_strike_rate"),
         F.coalesce("batting_average", F.lit(0.0)).alias("batting_average"),
         F.coalesce("economy_rate", F.lit(0.0)).alias("economy_rate"),
@@ -120,10 +121,13 @@ def role_cluster_features(balls: DataFrame, min_balls: int = 120) -> DataFrame:
     )
 
 
-def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
+def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11, min_balls: int = 120) -> DataFrame:
     """K-means clusters of players on standardised batting and bowling rates.
 
-    Each cluster is named by its dominant side: batting, bowling or mixed.
+    The clusters are found among players with at least ``min_balls`` balls
+    faced or bowled, whose rates are steady; then every player is assigned
+    to the nearest one. Each cluster is named by its dominant side:
+    batting, bowling or mixed.
     """
     features = role_cluster_features(balls).checkpoint()
     pipeline = Pipeline(
@@ -133,7 +137,7 @@ def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11) -> DataFr
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
         ]
     )
-    clustered = pipeline.fit(features).transform(features)
+    clustered = pipeline.fit(features.where(F.col("balls") >= min_balls)).transform(features)
     share = clustered.groupBy("cluster").agg(F.avg("bat_share").alias("cluster_bat_share"))
     role = (
         F.when(F.col("cluster_bat_share") >= 0.7, "batting")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.operators import enrich, graph, similarity, sketches
+from crease.operators import enrich, graph, models, player_stats, similarity, sketches
 from crease.sources.tables import read_balls, read_matches
 from tests.conftest import data_dir
 
@@ -68,6 +68,15 @@ def test_sample_keeps_about_one_percent_of_each_large_season(spark):
         assert 0.008 * sizes[season] <= kept.get(season, 0) <= 0.012 * sizes[season]
 
 
+def test_every_player_has_one_role_cluster(spark, small_dir):
+    balls = read_balls(spark, small_dir)
+    clusters = models.player_role_clusters(balls).collect()
+    players = {r.player: r for r in player_stats.player_profile(balls).collect()}
+    assert sorted(r.player for r in clusters) == sorted(players)
+    regular_batsmen = [r for r in clusters if r.bat_share > 0.95 and players[r.player].total_balls_faced >= 120]
+    assert regular_batsmen and all(r.cluster_role != "bowling" for r in regular_batsmen)
+
+
 def _numpy_pagerank(edges, damping=0.85):
     nodes = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
     index = {v: i for i, v in enumerate(nodes)}
