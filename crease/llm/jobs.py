@@ -5,6 +5,7 @@ Tokenizer files are looked up in the folder that the environment variable TOKENI
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,17 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def quality_bands(spark: SparkSession, docs: DataFrame, tables: str) -> dict[str, quality_rules.Band]:
+    """Quality bands learned from the documents labelled good; the wide ones where no labels are stored."""
+    try:
+        labels = spark.read.parquet(f"{tables}/labels.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return quality_rules.BANDS
+    return quality_rules.learn_bands(docs, labels.where("quality = 1"), tokenizer_file(BYTE_LEVEL_VOCABULARY))
+
+
 def _kind_count(kind: str) -> Column:
     return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -46,7 +58,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
-    return quality_rules.judge_quality(_documents(spark, tables), tokenizer_file(BYTE_LEVEL_VOCABULARY)).select("doc_id", "quality.*")
+    docs = _documents(spark, tables)
+    judged = quality_rules.judge_quality(docs, tokenizer_file(BYTE_LEVEL_VOCABULARY), quality_bands(spark, docs, tables))
+    return judged.select("doc_id", "quality.*")
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:

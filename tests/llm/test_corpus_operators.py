@@ -259,6 +259,25 @@ def test_quality_measures_and_verdicts(spark):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
 
 
+def test_learned_bands_reject_junk_without_marks(spark):
+    # All texts are made up for this test: prose, and junk of random letters, consonants and hex digits.
+    rng = random.Random(5)
+    junk = [
+        " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(200))
+        for letters in ("abcdefghijklmnopqrstuvwxyz", "bcdfghjklmnpqrstvwxz", "0123456789abcdef")
+        for _ in range(5)
+    ]
+    words = ["the", "of", "and", "people", "government", "water", "between", "house", "small", "during", "history", "market", "often", "little"]
+    words += ["children", "music", "question", "summer", "river", "important", "because", "morning", "system", "without", "several", "found"]
+    prose = [" ".join(rng.choices(words, k=rng.randint(100, 300))) + "." for _ in range(300)]
+    docs = _documents(spark, prose + junk)
+    bands = quality_rules.learn_bands(docs, spark.range(200).withColumnRenamed("id", "doc_id"), VOCABULARY)
+    kept = {r.doc_id for r in quality_rules.judge_quality(docs, VOCABULARY, bands).where("quality.kept").collect()}
+    assert len(kept & set(range(200, 300))) >= 90
+    assert not kept & set(range(300, 315))
+    assert bands["fr"] == quality_rules.BANDS["fr"]
+
+
 def test_language_model_keeps_what_resembles_trusted_text(spark):
     rng, words = random.Random(1), _prose(1, 60).split(" ")
     good = [" ".join(rng.choices(words, k=400)) for _ in range(40)]
