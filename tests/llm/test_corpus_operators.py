@@ -244,6 +244,16 @@ def test_personal_data_equals_plain_patterns():
     assert personal_data.find_spans("1" * 200_000 + "a" * 200_000 + "@") == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Published sample numbers, no real accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "ES9121000418450200051332", "BE68 5390 0754 7034", "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947"]
+    for number in numbers:
+        for after in ("", " EUR 100", " BIC CAIXESBB", " 2024", " A", " USD1 2345 6789", ", then"):
+            assert personal_data.redacted(f"Pay {number}{after}") == f"Pay [iban]{after}"
+    assert personal_data.redacted(" ".join(numbers)) == " ".join(["[iban]"] * len(numbers))
+    assert personal_data.redacted("REF AB12 CDEF GHIJ " + numbers[0]) == "REF AB12 CDEF GHIJ [iban]"
+
+
 def test_quality_measures_and_verdicts(spark):
     good, repeated = _prose(4, 200), "same three words " * 40
     texts = [good, repeated, None, "few words", good.replace(" ", " %%% "), good + "\n" + good.split(" ")[0] + "\nx\nx\n\n\n"]
