@@ -297,9 +297,42 @@ def test_language_model_keeps_what_resembles_trusted_text(spark):
     rows = sorted(language_model.judge_perplexity(docs, trusted, low=0, high=1).collect(), key=lambda r: r.doc_id)
     assert all(r.kept for r in rows[:30]) and sum(r.kept for r in rows[30:40]) >= 7
     assert not any(r.kept for r in rows[40:]) and rows[42].perplexity is None
-    grams, counts = np.unique(language_model.trigrams(good[0].encode()), return_counts=True)
-    chances = np.exp(language_model.log_probabilities(grams, counts).astype(float)).reshape(256, 256, 256)
-    assert chances.sum(axis=2) == pytest.approx(1, abs=0.01)
+
+
+def test_perplexity_is_that_of_a_word_trigram_model(spark):
+    texts = ["a b c", "a b d", "c b a", "a b c d a b"]
+    padded = [["<", "<", *t.split(), ">"] for t in texts]
+    three = Counter(g for w in padded for g in zip(w, w[1:], w[2:], strict=False))
+    two = Counter(g[1:] for g in three)
+    tables = [Counter(g[1:] for g in two), two, three]
+
+    def off(table, n):
+        n1, n2, n3, n4 = (sum(c == k for c in table.values()) for k in range(1, 5))
+        if not n1 * n2 * n3:
+            return 0.5
+        y, k = n1 / (n1 + 2 * n2), min(n, 3)
+        return min(max(k - (k + 1) * y * (n2, n3, n4)[k - 1] / (n1, n2, n3)[k - 1], 0.1), k - 0.1)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(tables[0]) + 1)
+        table = tables[len(gram) - 1]
+        seen = {g: n for g, n in table.items() if g[:-1] == gram[:-1]}
+        if not seen:
+            return chance(gram[1:])
+        own = seen[gram] - off(table, seen[gram]) if gram in seen else 0
+        return (own + sum(off(table, n) for n in seen.values()) * chance(gram[1:])) / sum(seen.values())
+
+    assert sum(chance(("a", "b", w)) for w in "abcd>?") == pytest.approx(1)
+    # One half only, so that every other text is scored by the model of all trusted ones.
+    halves = spark.createDataFrame([(0, t) for t in texts], "half int, text string")
+    weights = {r.gram: r.weight for r in language_model.model_weights(language_model._trusted_counts(halves)).collect()}
+    for text in ("a b c", "b", "d x b a", "x y", "a b c d a b c"):
+        words = ["<", "<", *text.split(), ">"]
+        expected = sum(np.log(chance(g)) for g in zip(words, words[1:], words[2:], strict=False))
+        grams = np.concatenate(language_model.ngrams(text)).tolist()
+        got = sum(weights.get(g, 0) for g in grams) + (len(words) - 2) * weights[language_model.ANY]
+        assert got == pytest.approx(expected), text
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
