@@ -9,7 +9,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import language_model, near_duplicates, packing, personal_data, quality_rules, repeated_text, source_mix, token_files, vector_tree
+from crease.llm import (
+    collocations,
+    language_model,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    repeated_lines,
+    repeated_text,
+    source_mix,
+    token_files,
+    vector_tree,
+)
 from crease.llm.text import tokenizer_file
 from crease.session import new_output_path
 
@@ -96,3 +108,15 @@ def perplexity_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     return language_model.judge_perplexity(_documents(spark, tables), labels.where("quality = 1"))
+
+
+def repeated_line_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document when lines that many documents share stay in the last of them only."""
+    docs = _documents(spark, tables)
+    left = repeated_lines.drop_marked_lines(docs, repeated_lines.mark_repeated_lines(docs))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest phrases of each language: words that stand together more often than chance has it."""
+    return collocations.mine_collocations(_documents(spark, tables))
