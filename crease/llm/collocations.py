@@ -94,6 +94,15 @@ class Words:
         return at[self.piece[at] == self.piece[at + size - 1]]
 
 
+def _packed(bitmap: np.ndarray) -> bytes:
+    """A bitmap as it travels to the tasks: mostly zeros, so compressed."""
+    return pa.compress(bitmap.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 1 << (FILTER_BITS - 3), "zstd"), dtype=np.uint8)
+
+
 def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slots = keys >> np.uint64(64 - FILTER_BITS)
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -117,16 +126,17 @@ def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: n
     words of a language altogether have no parts; the first pass counts them. ``known``: in the bitmap itself.
     """
     context = docs.sparkSession.sparkContext
-    shared, before = context.broadcast(bitmap), context.broadcast(counted)
+    shared, before = context.broadcast(_packed(bitmap)), None if counted is None else context.broadcast(_packed(counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
+        proposed, earlier = _unpacked(shared.value), None if before is None else _unpacked(before.value)
         for lang, text in _texts(batches):
             words = Words(lang, text)
             n = len(words.starts)
             if not n:
                 continue
-            if 1 in sizes and before.value is None:
+            if 1 in sizes and earlier is None:
                 key, check = words.salt.copy(), words.salt[1:] >> np.uint64(32)
                 held.append((key[:1], check, np.zeros(1, dtype=np.int32), np.ones(1, dtype=bool), np.array([n])))
             open_now = open_before = np.ones(n + 1, dtype=bool)
@@ -135,11 +145,11 @@ def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: n
                 if not len(at):
                     break
                 keys = words.keys(at, size)
-                known = _passes(shared.value, keys)
-                if before.value is not None:
+                known = _passes(proposed, keys)
+                if earlier is not None:
                     old = open_before[at] & open_before[at + 1]
                     open_before = np.zeros(n + 1, dtype=bool)
-                    open_before[at[old & _passes(before.value, keys)]] = True
+                    open_before[at[old & _passes(earlier, keys)]] = True
                     new = ~old
                 else:
                     new = np.ones(len(at), dtype=bool)
@@ -181,10 +191,11 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
     """lang, phrase, size and count of the frequent phrases; the phrase of size 0 is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(frequent))
+    shared = docs.sparkSession.sparkContext.broadcast(_packed(_bitmap(frequent)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        bitmap = _unpacked(shared.value)
         for lang, text in _texts(batches):
             words = Words(lang, text)
             found = [(int(words.salt[:1].view(np.int64)[0]), int(words.salt[1]) >> 32, lang, "")]
@@ -192,7 +203,7 @@ def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
             for size in range(1, max_words + 1):
                 at = words.whole(np.flatnonzero(is_open[:-1] & is_open[1:]), size)
                 keys = words.keys(at, size)
-                passed = _passes(shared.value, keys)
+                passed = _passes(bitmap, keys)
                 at, keys = at[passed], keys[passed]
                 is_open = np.zeros(len(words.starts) + 1, dtype=bool)
                 is_open[at] = True
