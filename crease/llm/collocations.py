@@ -28,13 +28,13 @@ from crease.session import new_output_path
 #: Documents to draw for the sample, and the part of the expected count at which the sample proposes a phrase.
 SAMPLE = 0.2
 LOWERED = 0.5
-#: Bits of the bitmap, as a power of two: 32 MB.
-FILTER_BITS = 28
+#: Bits of the bitmap, as a power of two: 16 MB.
+FILTER_BITS = 27
 #: Bits that one row of the bitmap holds.
 ROW_BITS = 15
 #: Bytes of text handled at once, and counts held back before they leave a task.
 CHUNK = 1_000_000
-MAX_HELD = 1_000_000
+MAX_HELD = 300_000
 
 BREAK = re.compile(rb"[.,;:!?\x0a-\x0d]")
 #: By byte: 0 in words, 1 between words, 2 between pieces that no phrase crosses.
