@@ -33,8 +33,8 @@ FILTER_BITS = 27
 #: Bits that one row of the bitmap holds.
 ROW_BITS = 15
 #: Bytes of text handled at once, and counts held back before they leave a task.
-CHUNK = 1_000_000
-MAX_HELD = 300_000
+CHUNK = 400_000
+MAX_HELD = 120_000
 
 BREAK = re.compile(rb"[.,;:!?\x0a-\x0d]")
 #: By byte: 0 in words, 1 between words, 2 between pieces that no phrase crosses.
