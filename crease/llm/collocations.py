@@ -27,12 +27,12 @@ from crease.session import new_output_path
 
 #: Documents to draw for the sample, and the part of the expected count at which the sample proposes a phrase.
 SAMPLE = 0.2
-LOWERED = 0.5
+LOWERED = 0.75
 #: Bits of the bitmap, as a power of two: 16 MB.
 FILTER_BITS = 27
 #: Bits that one row of the bitmap holds.
 ROW_BITS = 15
-#: Bytes of text handled at once, and counts held back before they leave a task.
+#: Bytes of text handled at once, and counts held back before they leave a task; small, as workers share an executor's memory.
 CHUNK = 400_000
 MAX_HELD = 120_000
 
@@ -43,7 +43,12 @@ CLASSES[list(b" \t")] = 1
 CLASSES[list(b".,;:!?\n\x0b\x0c\r")] = 2
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-COUNTS = "key long, check long, size int, known boolean, count long"
+#: A phrase's name: a hash of 64 bits, and 32 bits of a second one with its size and whether its key was in the bitmap.
+COUNTS = "key long, tag long, count long"
+SIZE = "int(shiftright(tag, 1) & 7)"
+KNOWN = "tag & 1 = 1"
+#: Phrases that a task remembers having named.
+NAMED_BITS = 21
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -85,8 +90,7 @@ class Words:
         self.hashes = [StretchHashes(self.text, which) for which in range(2)]
 
     def keys(self, at: np.ndarray, size: int, which: int = 0) -> np.ndarray:
-        found = self.hashes[which].of(self.starts[at], self.ends[at + size - 1]) ^ self.salt[which]
-        return found >> np.uint64(32) if which else found
+        return self.hashes[which].of(self.starts[at], self.ends[at + size - 1]) ^ self.salt[which]
 
     def whole(self, at: np.ndarray, size: int) -> np.ndarray:
         """Those of the phrases that begin at these words and lie in one piece."""
@@ -108,15 +112,19 @@ def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _tags(check: np.ndarray, size: int, known: np.ndarray) -> np.ndarray:
+    return (check >> np.uint64(32) << np.uint64(4)) | np.uint64(size << 1) | known.astype(np.uint64)
+
+
 def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Rows of key, check, size, known and count, added up over equal phrases."""
+    """Rows of key, tag and count, added up over equal phrases."""
     columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
     rows = np.argsort(columns[0])
-    key, check, size, known, count = (c[rows] for c in columns)
+    key, tag, count = (c[rows] for c in columns)
     new = np.ones(len(key), dtype=bool)
-    new[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
+    new[1:] = (key[1:] != key[:-1]) | (tag[1:] != tag[:-1])
     first = np.flatnonzero(new)
-    return key[first], check[first], size[first], known[first], np.add.reduceat(count, first) if len(first) else count
+    return key[first], tag[first], np.add.reduceat(count, first) if len(first) else count
 
 
 def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: np.ndarray | None = None) -> DataFrame:
@@ -137,8 +145,7 @@ def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: n
             if not n:
                 continue
             if 1 in sizes and earlier is None:
-                key, check = words.salt.copy(), words.salt[1:] >> np.uint64(32)
-                held.append((key[:1], check, np.zeros(1, dtype=np.int32), np.ones(1, dtype=bool), np.array([n])))
+                held.append((words.salt[:1], _tags(words.salt[1:], 0, np.ones(1)), np.array([n])))
             open_now = open_before = np.ones(n + 1, dtype=bool)
             for size in range(1, sizes[-1] + 1):
                 at = words.whole(np.flatnonzero(open_now[:-1] & open_now[1:]), size)
@@ -156,8 +163,8 @@ def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: n
                 open_now = np.zeros(n + 1, dtype=bool)
                 open_now[at[known]] = True
                 if size in sizes and new.any():
-                    chosen = (keys[new], words.keys(at[new], size, 1), np.full(new.sum(), size, dtype=np.int32), known[new], np.ones(new.sum(), dtype=np.int64))
-                    held.append(_summed([chosen]))
+                    tags = _tags(words.keys(at[new], size, 1), size, known[new])
+                    held.append(_summed([(keys[new], tags, np.ones(len(tags), dtype=np.int64))]))
                     n_held += len(held[-1][0])
             if n_held > MAX_HELD:
                 held = [_summed(held)]
@@ -169,13 +176,11 @@ def _count_phrases(docs: DataFrame, sizes: range, bitmap: np.ndarray, counted: n
             yield _batch(_summed(held))
 
     rows = docs.mapInArrow(count, COUNTS)
-    return rows.groupBy("key", "check").agg(F.first("size").alias("size"), F.bool_or("known").alias("known"), F.sum("count").alias("count"))
+    return rows.groupBy("key", "tag").agg(F.sum("count").alias("count"))
 
 
 def _batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    key, check, size, known, count = columns
-    arrays = [pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(size, pa.int32()), pa.array(known), pa.array(count, pa.int64())]
-    return pa.RecordBatch.from_arrays(arrays, names=["key", "check", "size", "known", "count"])
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["key", "tag", "count"])
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -194,11 +199,12 @@ def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_packed(_bitmap(frequent)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         bitmap = _unpacked(shared.value)
+        named = np.zeros(1 << NAMED_BITS, dtype=np.uint64)
+        named[0] = ~named[0]  # no key that belongs there
         for lang, text in _texts(batches):
             words = Words(lang, text)
-            found = [(int(words.salt[:1].view(np.int64)[0]), int(words.salt[1]) >> 32, lang, "")]
+            found = [(words.salt[:1], words.salt[1:], [""])]
             is_open = np.ones(len(words.starts) + 1, dtype=bool)
             for size in range(1, max_words + 1):
                 at = words.whole(np.flatnonzero(is_open[:-1] & is_open[1:]), size)
@@ -207,19 +213,22 @@ def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
                 at, keys = at[passed], keys[passed]
                 is_open = np.zeros(len(words.starts) + 1, dtype=bool)
                 is_open[at] = True
-                _, first = np.unique(keys, return_index=True)
-                first = first[[k not in seen for k in keys[first].tolist()]]
-                at, keys = at[first], keys[first]
-                seen.update(keys.tolist())
-                texts = [words.text[b:e].tobytes().decode() for b, e in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)]
-                found += zip(keys.view(np.int64).tolist(), words.keys(at, size, 1).tolist(), [lang] * len(at), texts, strict=True)
-            if len(seen) > MAX_HELD:
-                seen = set()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=["key", "check", "lang", "phrase"])
+                keys, first = np.unique(keys, return_index=True)
+                slots = keys >> np.uint64(64 - NAMED_BITS)
+                new = named[slots] != keys
+                named[slots[new]] = keys[new]
+                at = at[first[new]]
+                places = zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)
+                found.append((keys[new], words.keys(at, size, 1), [words.text[b:e].tobytes().decode() for b, e in places]))
+            keys, checks = (np.concatenate([f[k] for f in found]) for k in range(2))
+            texts = pa.array([t for f in found for t in f[2]], pa.string())
+            arrays = [pa.array(keys.view(np.int64)), pa.array((checks >> np.uint64(32)).view(np.int64)), pa.array([lang] * len(keys), pa.string()), texts]
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "check", "lang", "phrase"])
 
     names = docs.mapInArrow(name, "key long, check long, lang string, phrase string")
     names = names.groupBy("key", "check").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    return frequent.join(names, ["key", "check"]).select("lang", "phrase", "size", "count")
+    counts = frequent.select("key", F.shiftright("tag", 4).alias("check"), F.expr(SIZE).alias("size"), "count")
+    return counts.join(names, ["key", "check"]).select("lang", "phrase", "size", "count")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -241,13 +250,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     bitmap = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     least = max(2, min_count * sample * LOWERED)
     for size in range(1, max_words):
-        bitmap |= _bitmap(_count_phrases(drawn, range(size, size + 1), bitmap).where((F.col("size") == size) & (F.col("count") >= least)))
+        bitmap |= _bitmap(_count_phrases(drawn, range(size, size + 1), bitmap).where(f"{SIZE} = {size} and count >= {least}"))
 
-    wanted = (F.col("count") >= min_count) | (F.col("size") == 0)
+    wanted = f"count >= {min_count} or {SIZE} = 0"
     found = _stored(_count_phrases(texts, range(1, max_words + 1), bitmap).where(wanted), "frequent-phrases")
     frequent = found
     while True:
-        missed = found.where((F.col("size") < max_words) & ~F.col("known"))
+        missed = found.where(f"{SIZE} < {max_words} and not {KNOWN}")
         if missed.isEmpty():
             return _named(texts, frequent, max_words)
         counted, bitmap = bitmap, bitmap | _bitmap(missed)
