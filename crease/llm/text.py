@@ -36,7 +36,9 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Tokens that the vocabulary finds in a text before anything else; texts that hold one are encoded whole.
+        self.special = re.compile("|".join(special) or "(?!)")
         n_ids = self.tokenizer.get_vocab_size()
         if n_ids > 1 << 16:
             raise ValueError(f"{path}: ids beyond 65,535 do not fit the 16-bit id arrays")
@@ -68,7 +70,7 @@ class ByteLevelEncoder:
                 continue
             if word in self.older:
                 recent[word] = self.older[word]
-            elif not word or word[0].isspace() or word[-1].isspace():
+            elif not word or word[0].isspace() or word[-1].isspace() or self.special.search(word):
                 recent[word] = None
             else:
                 stem = word[:-1]
@@ -96,10 +98,10 @@ class ByteLevelEncoder:
         out = []
         for text, (first, *rest) in zip(texts, pieces, strict=True):
             try:
-                if first[-1:].isspace():
+                if first[-1:].isspace() or self.special.search(first):
                     raise TypeError
                 out.append(np.frombuffer(self._ids(first).tobytes() + b"".join(map(known, rest)), dtype="<u2"))
-            except TypeError:  # white space beside a space: a token may reach across the gap
+            except TypeError:  # white space beside a space, or a special token: ids may depend on what is around
                 out.append(self._ids(text))
         return out
 

@@ -160,19 +160,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     asked = drawn(points.where("asked"), CALIBRATION_QUERIES, SEED + 1)
     visits = _visits_for(recall, tree, placed, asked, k) if len(asked) else 1
 
+    # A large leaf is compared in blocks, each query with every block of the leaves that it visits.
+    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"), F.count("*").alias("held"))
+    # One number per leaf, and the tree has no more leaves than its sample has vectors.
+    held = {row["leaf"]: row["held"] for row in blocks.toLocalIterator()}
+
+    def visited(query: np.ndarray) -> list[int]:
+        """The most promising leaves: as many as calibrated, and on until they hold k others."""
+        leaves, found = [], 0
+        for leaf in tree.leaves_by_promise(query):
+            if len(leaves) >= visits and found > k:
+                break
+            leaves.append(leaf)
+            found += held.get(leaf, 0)
+        return leaves
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.leaves_by_promise(q), range(visits), strict=False)] for q in _matrix(batch.column("embedding"))]
+            leaves = [visited(q) for q in _matrix(batch.column("embedding"))]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
-    # A large leaf is compared in blocks, each query with every block of the leaves that it visits.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     embedding_type = points.schema["embedding"].dataType.simpleString()
     id_type = points.schema["point"].dataType.simpleString()
     probes = placed.where("asked").select("point", "embedding").mapInArrow(probe, f"point {id_type}, embedding {embedding_type}, leaves array<long>")
-    probes = probes.select("point", "embedding", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
+    probes = probes.select("point", "embedding", F.explode("leaves").alias("leaf")).join(blocks.drop("held"), "leaf")
     probes = probes.select("point", "embedding", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    hosts = placed.join(blocks, "leaf").select("point", "embedding", "leaf", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
+    hosts = placed.join(blocks.drop("held"), "leaf").select("point", "embedding", "leaf", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -184,6 +197,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
         return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
 
     met = probes.groupBy("leaf", "block").cogroup(hosts.groupBy("leaf", "block")).applyInPandas(search, f"query {id_type}, point {id_type}, score double")
+    # A vector is named by its smallest id, so the first k + 1 vectors hold the first k + 1 ids.
+    nearest = Window.partitionBy("query").orderBy("score", "point")
+    met = met.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1).drop("n")
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     listed = (
         met.join(placed.select("point", "ids"), "point")

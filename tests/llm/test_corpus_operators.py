@@ -49,7 +49,6 @@ def texts():
 
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "a", "bc", ".", ",", "'s", "1", "é", "\x1c", "\xa0", "　", " x", "<|endoftext|>", "漢"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
@@ -357,6 +356,20 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[10].headers == {"server": "s", "date": "d2", "etag": 'W/"1"'}
 
 
+def test_context_words_count_only_when_whole():
+    for text in ("He recalled 250 000 000 dollars", "Locally 120 000 000 people"):
+        assert personal_data.find_spans(text) == []
+    assert [s[0] for s in personal_data.find_spans("Call 250 000 000 or (tel.) 120 000 000")] == ["local_phone"] * 2
+
+
+def test_far_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    points = np.concatenate([rng.normal(size=(300, 4)), 1000 * np.eye(4)])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_tree.nearest_neighbours(vectors, F.col("vec_id") >= 290, recall=0.1).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 10 for i in range(290, 304)}
+
+
 def test_empty_tables(spark, scratch_dir):
     docs = _documents(spark, ["x"]).where("false")
     token_files.write_token_files(docs, VOCABULARY, 0, f"{scratch_dir}/none")
@@ -377,7 +390,11 @@ def test_empty_tables(spark, scratch_dir):
 def test_pipeline_stages(spark, scratch_dir):
     good = [_prose(k, 120) for k in range(8)]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate([*good, good[0], "short", None, good[1] + " me@example.org"])]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Names that the stages use themselves.
+    for name in ("quality", "times", "turn_taken", "chosen_id", "row", "kept", "personal_data", "size"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
     docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
     kept = []
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
@@ -387,5 +404,11 @@ def test_pipeline_stages(spark, scratch_dir):
         docs = result
         kept.append(sorted({r.doc_id for r in docs.collect()}))
     assert kept[0] == [*range(9), 11] and kept[1] == kept[2] == list(range(8))
+    assert docs.where("quality != concat('quality', doc_id) or times != concat('times', doc_id)").isEmpty()
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in pieces.collect()} == set(kept[3])
+
+
+def test_pipeline_of_an_empty_table(spark, scratch_dir):
+    _documents(spark, ["x"]).where("false").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
