@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.schemas import BALL_COLUMNS
 from crease.session import new_output_path
-from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls, read_feed
+from crease.streaming import ball_store
 from crease.streaming import feed as live
 
 
@@ -27,9 +28,9 @@ def feed_ingest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_live_summary(spark: SparkSession, stream: DataFrame, summary: str, target: str, checkpoint: str) -> DataFrame:
-    """Take in new messages, then sum up every match from the final state of its balls."""
-    messages = run_feed_ingest(spark, stream, target, checkpoint)
-    return live.SUMMARIES[summary](live.final_ball_states(messages))
+    """Take in new messages and bring the stored scores of their matches up to date."""
+    ball_store.keep_scores(stream, live.SUMMARIES[summary], target, checkpoint).awaitTermination()
+    return ball_store.read_scores(spark, target)
 
 
 def live_innings_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +66,14 @@ def feed_corrections_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.feed_corrections_log(read_feed(spark, tables_dir))
 
 
-def run_feed_upsert(spark: SparkSession, balls: DataFrame, feed: DataFrame, target: str) -> DataFrame:
-    """Store the ball table with every fed ball replaced by its final state."""
-    return materialize(live.merge_feed_into_balls(balls, feed), target)
+def run_feed_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Merge new messages into the ball table stored at ``target``: every fed ball is replaced by its final state."""
+    ball_store.merge_feed_stream(stream, target, checkpoint).awaitTermination()
+    return ball_store.read_ball_store(spark, target).select(*BALL_COLUMNS)
 
 
 def feed_upsert_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = new_output_path(spark, "balls_with_feed")
-    return run_feed_upsert(spark, read_balls(spark, tables_dir), read_feed(spark, tables_dir), target)
+    """Store the ball table, then merge the live feed into it."""
+    base = new_output_path(spark, "balls_with_feed")
+    ball_store.create_ball_store(read_balls(spark, tables_dir), f"{base}/table")
+    return run_feed_upsert(spark, live.feed_table_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint")

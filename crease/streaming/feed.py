@@ -7,9 +7,9 @@ arrival order and unchanged by redelivered copies, so corrections and
 duplicates need no special handling beyond it.
 
 Streaming jobs keep their progress in a checkpoint folder, which must be
-on shared storage (by default under ``spark.checkpoint.dir``). Messages are
-kept for good, and scores are derived from all of them, so a correction that
-comes weeks late changes its own ball and nothing else.
+on shared storage (by default under ``spark.checkpoint.dir``). The final state
+of every ball is kept for good (see ``ball_store``), so a correction that comes
+weeks late changes its own ball and nothing else.
 """
 
 from __future__ import annotations
@@ -95,18 +95,6 @@ def feed_corrections_log(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed_into_balls(balls: DataFrame, feed: DataFrame) -> DataFrame:
-    """Replace every stored row of a fed ball by that ball's final state.
-
-    Stored rows with a NULL key column never equal a fed ball and stay,
-    as do repeats of unfed balls. Merging the result with the same feed
-    again gives the same rows.
-    """
-    final = final_ball_states(feed)
-    kept = balls.join(final.select(*BALL_KEY), BALL_KEY, "left_anti")
-    return kept.select(*BALL_COLUMNS).unionByName(final.select(*BALL_COLUMNS))
-
-
 def innings_score(final_states: DataFrame) -> DataFrame:
     """Runs, wickets, legal balls and last event time per innings."""
     return final_states.groupBy("match_id", "inning", "batting_team").agg(
@@ -167,6 +155,7 @@ def message_writer(target: str):
         (
             new.join(stored.select("day", "msg_id"), ["day", "msg_id"], "left_anti")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id")
@@ -248,7 +237,7 @@ def read_upsert_log(spark: SparkSession, target: str, key: list[str]) -> DataFra
     return log.join(latest, [*key, "batch_id"], "left_semi").drop("batch_id")
 
 
-#: Live summaries by name, each made from the final ball states of all stored messages.
+#: Live summaries by name, each made from final ball states.
 SUMMARIES = {"innings": innings_score, "bowler": bowler_figures}
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crease.plans import feed_jobs
 from crease.schemas import FEED_COLUMNS, FEED_SCHEMA
 from crease.sources.tables import read_balls, read_feed
+from crease.streaming import ball_store
 from crease.streaming import feed as live
 from crease.streaming import landing
 from tests.conftest import assert_same_rows
@@ -76,7 +77,8 @@ def test_late_messages_and_corrections_change_only_their_ball(spark, scratch_dir
         got = feed_jobs.run_live_summary(spark, live.read_feed_stream(spark, source), "innings", target, checkpoint)
         totals += [r.runs for r in got.collect()]
     assert totals == [10, 12, 7]
-    assert sorted(r.msg_id for r in live.read_messages(spark, target).collect()) == [1, 2, 3, 4]
+    # Ball 2 has its correction in place of its first report.
+    assert sorted(r.msg_id for r in ball_store.read_ball_store(spark, f"{target}/balls").collect()) == [1, 3, 4]
 
 
 def test_live_bowler_figures_match_batch(spark, small_dir, scratch_dir):
@@ -111,11 +113,34 @@ def test_windows_lie_between_on_time_and_all_messages(spark, small_dir, scratch_
         assert lo[0] <= (runs or 0) <= hi[0] and lo[1] <= balls <= hi[1]
 
 
-def test_feed_merge_is_idempotent(spark, small_dir):
-    balls, feed = read_balls(spark, small_dir), read_feed(spark, small_dir)
-    once = live.merge_feed_into_balls(balls, feed)
-    twice = live.merge_feed_into_balls(once, feed)
-    assert_same_rows(once.collect(), twice.collect())
+def _stored_files(path):
+    return {os.path.relpath(os.path.join(folder, f), path) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_feed_merge_is_idempotent(spark, small_dir, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    ball_store.create_ball_store(read_balls(spark, small_dir), table)
+    stream = live.feed_table_stream(spark, small_dir)
+    once = sorted(map(str, feed_jobs.run_feed_upsert(spark, stream, table, f"{scratch_dir}/one").collect()))
+    files = _stored_files(table)
+    # A new checkpoint: every message comes again.
+    twice = sorted(map(str, feed_jobs.run_feed_upsert(spark, stream, table, f"{scratch_dir}/two").collect()))
+    assert once == twice and _stored_files(table) == files
+
+
+def test_feed_merge_rewrites_only_touched_partitions(spark, scratch_dir):
+    table, start = os.path.join(scratch_dir, "table"), datetime(2020, 4, 1, 14, 0)
+    balls = [_message(None, None, ball=b) | {"match_id": m} for m in (1, 1, 5, None) for b in (1, 1, 2, None)]
+    ball_store.create_ball_store(spark.createDataFrame(balls, FEED_SCHEMA), table, matches_per_partition=2)
+    before = _stored_files(table)
+    feed = spark.createDataFrame([_message(1, start, runs=6), _message(2, start, ball=9), _message(3, start, revision=1, runs=4)], FEED_SCHEMA)
+    ball_store.merge_feed(spark, feed, table, matches_per_partition=2)
+    new = _stored_files(table) - before
+    assert before <= _stored_files(table) and new and all(f.startswith("match_group=0/") for f in new)
+    rows = ball_store.read_ball_store(spark, table).where("match_id = 1").select("ball", "total_runs").collect()
+    # The four stored copies of ball 1 became its corrected report; ball 2 and the balls without a number stay.
+    assert sorted(map(tuple, rows), key=str) == sorted([(1, 4), (9, 1), *[(2, 1)] * 2, *[(None, 1)] * 2], key=str)
+    assert ball_store.read_ball_store(spark, table).count() == 6 + 8
 
 
 def _write_lines(root, name, lines):
