@@ -75,4 +75,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         dangling = stats["dangling"]
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['change']} after {max_iter} rounds")
     return ranks.select("player", "rank")

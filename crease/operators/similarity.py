@@ -121,6 +121,8 @@ def nearest_neighbours(points: DataFrame, k: int = 5, max_rounds: int = 64) -> D
         if pending.count() == 0:
             break
         h *= 2.0
+    else:
+        raise RuntimeError(f"some players have no neighbours yet after {max_rounds} rounds")
     return results
 
 

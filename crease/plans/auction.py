@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import shortlists as S
+from crease.operators import squad
 from crease.session import new_output_path
 from crease.sources.sinks import materialize
-from crease.sources.tables import read_balls, read_matches
+from crease.sources.tables import read_balls, read_matches, read_prices
 
 
 def aggressive_batsmen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def run_bid_list(spark: SparkSession, tables_dir: str, target: str) -> DataFrame
     return materialize(S.bid_list_from_summaries(batting, bowling), target)
 
 
+def auction_squad_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most valuable balanced squad within the auction purse."""
+    return squad.best_squad(squad.squad_candidates(read_balls(spark, tables_dir), read_prices(spark, tables_dir)))
+
+
 def bid_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship run: the stored bid list, in a new folder for this run."""
     return run_bid_list(spark, tables_dir, new_output_path(spark, "bid_list"))

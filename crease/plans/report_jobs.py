@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import match_reports, player_reports, quality, scorecards
+from crease.operators import cleaning, match_reports, player_reports, quality, ratings, scorecards
 from crease.session import new_output_path
 from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls, read_matches, read_prices
@@ -187,3 +187,18 @@ def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def na_marker_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = quality.na_marker_cleanup(read_balls(spark, tables_dir))
     return materialize(cleaned, new_output_path(spark, "balls_cleaned"))
+
+
+# Ratings, and the clean table for all statistics.
+
+
+def opposition_adjusted_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.opposition_adjusted_rates(read_balls(spark, tables_dir))
+
+
+def player_form_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.player_form_index(read_balls(spark, tables_dir), read_matches(spark, tables_dir), new_output_path(spark, "player_form"))
+
+
+def clean_ball_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(cleaning.clean_ball_table(read_balls(spark, tables_dir)), new_output_path(spark, "clean_balls"))

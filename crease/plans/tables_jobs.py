@@ -8,6 +8,7 @@ read back, so the returned rows are exactly what was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import enrich, player_stats, reports
 from crease.session import new_output_path
@@ -66,12 +67,17 @@ def run_enriched_deliveries(
 
     A full run replaces the table, so a season that lost its last match goes
     too. ``seasons`` limits the run to some seasons, and replaces only
-    theirs. Rows are gathered by season first, which gives few files each.
+    theirs: one that has no balls left is emptied. Rows are gathered by season first, which gives few files each.
     """
     balls, matches = _balls_and_matches(spark, tables_dir)
     enriched = enrich.enriched_deliveries(balls, matches)
     if seasons is not None:
         enriched = enriched.where(enriched.season.isin(*seasons))
+    if seasons is not None:
+        # A partition is only replaced by rows of its own, so an emptied season gets one without a ball.
+        empty = spark.createDataFrame([(s,) for s in seasons], "season int").join(enriched.select("season").distinct(), "season", "left_anti")
+        marks = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "season" else F.col("season") for f in enriched.schema.fields])
+        enriched = enriched.unionByName(marks)
     (
         enriched.hint("rebalance", "season")
         .write.mode("overwrite")
@@ -79,7 +85,9 @@ def run_enriched_deliveries(
         .partitionBy("season")
         .parquet(target)
     )
-    return spark.read.schema(enriched.schema).parquet(target).select(*enriched.columns)
+    stored = spark.read.schema(enriched.schema).parquet(target).select(*enriched.columns)
+    # Every ball that was paired with a match has its match_id.
+    return stored.where("match_id is not null")
 
 
 def build_enriched_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
