@@ -26,8 +26,10 @@ BRANCHES = 8
 SAMPLE_VECTORS, CALIBRATION_QUERIES = 20_000, 200
 #: Wanted vectors in a leaf; with the sample, this bounds the number of leaves.
 LEAF_VECTORS = 500
-#: Vectors of one leaf compared in one task.
-BLOCK_VECTORS = 4000
+#: Vectors, and queries that meet them, compared in one group: neighbouring leaves together, or part of a large leaf.
+BLOCK_VECTORS, BLOCK_QUERIES = 4000, 10_000
+#: Queries in one matrix product.
+QUERIES_AT_ONCE = 500
 SEED = 11
 
 
@@ -97,14 +99,26 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column).astype(np.float64) if len(column) else np.empty((0, 0))
 
 
-def _closest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of the k nearest vectors, ties to the smaller id."""
-    distances = np.sqrt(((vectors - query) ** 2).sum(axis=1))
-    near = np.arange(len(ids))
-    if len(ids) > k:
-        near = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
-    near = near[np.lexsort([ids[near], distances[near]])][:k]
-    return near, distances[near]
+def _closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, met: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, positions and distances of the k nearest vectors, ties to the smaller id.
+
+    ``met`` tells which vectors each query may find. One matrix product for many queries picks the vectors
+    that can be among the nearest; their distances are then computed from the differences.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        norms = (vectors**2).sum(axis=1)
+        for begin in range(0, len(queries), QUERIES_AT_ONCE):
+            part = queries[begin : begin + QUERIES_AT_ONCE]
+            rough = norms - 2 * part @ vectors.T
+            rounding = 1e-9 * (norms.max(initial=0) + (part**2).sum(axis=1))
+            for number, query in enumerate(part):
+                open_to = np.arange(len(ids)) if met is None else np.flatnonzero(met[begin + number])
+                if len(open_to) > k and np.isfinite(rounding[number]):
+                    own = rough[number, open_to]
+                    open_to = open_to[own <= np.partition(own, k - 1)[k - 1] + rounding[number]]
+                distances = np.sqrt(((vectors[open_to] - query) ** 2).sum(axis=1))
+                nearest = np.lexsort([ids[open_to], distances])[:k]
+                yield open_to[nearest], distances[nearest]
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -119,6 +133,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _blocks(held: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """First block and number of blocks of each leaf; leaves follow each other in the tree, so neighbours share a block."""
+    blocks, block, size = {}, 0, 0
+    for leaf in sorted(held):
+        if size and size + held[leaf] > BLOCK_VECTORS:
+            block, size = block + 1, 0
+        n = max(1, -(-held[leaf] // BLOCK_VECTORS))
+        blocks[leaf] = (block, n)
+        block, size = (block + n, 0) if n > 1 else (block, size + held[leaf])
+    return blocks
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: each query's ``k`` nearest vectors by Euclidean distance, nearest first.
 
@@ -160,43 +186,57 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     asked = drawn(points.where("asked"), CALIBRATION_QUERIES, SEED + 1)
     visits = _visits_for(recall, tree, placed, asked, k) if len(asked) else 1
 
-    # A large leaf is compared in blocks, each query with every block of the leaves that it visits.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"), F.count("*").alias("held"))
     # One number per leaf, and the tree has no more leaves than its sample has vectors.
-    held = {row["leaf"]: row["held"] for row in blocks.toLocalIterator()}
+    held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().toLocalIterator()}
+    blocks = _blocks(held)
 
-    def visited(query: np.ndarray) -> list[int]:
-        """The most promising leaves: as many as calibrated, and on until they hold k others."""
-        leaves, found = [], 0
+    def visited(query: np.ndarray) -> dict[int, list[int]]:
+        """The most promising leaves by block: as many as calibrated, and on until they hold k others."""
+        leaves, found, by_block = 0, 0, {}
         for leaf in tree.leaves_by_promise(query):
-            if len(leaves) >= visits and found > k:
+            if leaves >= visits and found > k:
                 break
-            leaves.append(leaf)
+            leaves += 1
             found += held.get(leaf, 0)
-        return leaves
+            if leaf in blocks:
+                first, n = blocks[leaf]
+                for block in range(first, first + n):
+                    by_block.setdefault(block, []).append(leaf)
+        return by_block
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [visited(q) for q in _matrix(batch.column("embedding"))]
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+            for row, query in enumerate(_matrix(batch.column("embedding"))):
+                by_block = visited(query)
+                asker = batch.take(pa.array([row] * len(by_block), pa.int64()))
+                columns = [*asker.columns, pa.array(list(by_block), pa.int64()), pa.array(list(by_block.values()), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["point", "embedding", "block", "leaves"])
 
     embedding_type = points.schema["embedding"].dataType.simpleString()
     id_type = points.schema["point"].dataType.simpleString()
-    probes = placed.where("asked").select("point", "embedding").mapInArrow(probe, f"point {id_type}, embedding {embedding_type}, leaves array<long>")
-    probes = probes.select("point", "embedding", F.explode("leaves").alias("leaf")).join(blocks.drop("held"), "leaf")
-    probes = probes.select("point", "embedding", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    hosts = placed.join(blocks.drop("held"), "leaf").select("point", "embedding", "leaf", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
+    probes = placed.where("asked").select("point", "embedding").mapInArrow(probe, f"point {id_type}, embedding {embedding_type}, block long, leaves array<long>")
+    probes = _stored(probes, "queries-by-block")
+    # Where many queries meet a block, they are dealt over several groups, each with the block's vectors.
+    groups = probes.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("groups"))
+    probes = probes.join(groups, "block").withColumn("part", F.pmod(F.xxhash64("point"), "groups")).drop("groups")
+    places = spark.createDataFrame([(leaf, *place) for leaf, place in blocks.items()], "leaf long, first long, n long")
+    hosts = placed.join(places, "leaf").select("point", "embedding", "leaf", (F.col("first") + F.pmod(F.xxhash64("point"), "n")).alias("block"))
+    hosts = hosts.join(groups, "block").select("point", "embedding", "leaf", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"))
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(block):
+            return pd.DataFrame({"query": [], "point": [], "score": []})
+        vectors, ids, leaves = _matrix(block["embedding"]), block["point"].to_numpy(), block["leaf"].to_numpy()
+        leaf_numbers, leaf_number = np.unique(leaves, return_inverse=True)
         found = []
-        if len(queries) and len(block):
-            matrix, ids = _matrix(block["embedding"]), block["point"].to_numpy()
-            for point, query in zip(queries["point"], _matrix(queries["embedding"]), strict=True):
-                near, distances = _closest(query, matrix, ids, k + 1)
+        for begin in range(0, len(queries), QUERIES_AT_ONCE):
+            part = queries.iloc[begin : begin + QUERIES_AT_ONCE]
+            met = np.stack([np.isin(leaf_numbers, own) for own in part["leaves"]])[:, leaf_number]
+            for point, (near, distances) in zip(part["point"], _closest(_matrix(part["embedding"]), vectors, ids, k + 1, met), strict=True):
                 found.append(pd.DataFrame({"query": point, "point": ids[near], "score": distances}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
+        return pd.concat(found)
 
-    met = probes.groupBy("leaf", "block").cogroup(hosts.groupBy("leaf", "block")).applyInPandas(search, f"query {id_type}, point {id_type}, score double")
+    met = probes.groupBy("block", "part").cogroup(hosts.groupBy("block", "part")).applyInPandas(search, f"query {id_type}, point {id_type}, score double")
     # A vector is named by its smallest id, so the first k + 1 vectors hold the first k + 1 ids.
     nearest = Window.partitionBy("query").orderBy("score", "point")
     met = met.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1).drop("n")
@@ -230,8 +270,7 @@ def _visits_for(recall: float, tree: VectorTree, placed: DataFrame, asked: pd.Da
             if not batch.num_rows:
                 continue
             matrix, ids, leaves = _matrix(batch.column("embedding")), batch.column("point").to_numpy(), batch.column("leaf").to_numpy()
-            for number, query in enumerate(queries):
-                near, distances = _closest(query, matrix, ids, k + 1)
+            for number, (near, distances) in enumerate(_closest(queries, matrix, ids, k + 1)):
                 yield pa.RecordBatch.from_arrays([pa.array([number] * len(near)), pa.array(distances), pa.array(ids[near]), pa.array(leaves[near])], names=["query", "score", "point", "leaf"])
 
     id_type = placed.schema["point"].dataType.simpleString()
