@@ -154,47 +154,58 @@ def player_role_clusters(balls: DataFrame, k: int = 4, seed: int = 11, min_balls
 
 # Per-ball dismissal probability.
 
+#: Matches are dealt into folds; the first one is held out.
+WICKET_FOLDS = 5
+#: What is assumed of players before they are seen: a dismissal in 20 balls, with the weight of so many balls.
+USUAL_OUT_RATE, USUAL_WEIGHT = 0.05, 60
+
+
 def wicket_features(balls: DataFrame) -> DataFrame:
-    """Per ball: over, inning, score and wickets before it, and player dismissal rates.
+    """Per ball: fold, label, over, inning, score and wickets before it, and both players' dismissal rates.
 
-    The score before a ball is a running sum within its innings, a window
-    over at most a few hundred rows. Player rates are career rates.
+    The score before a ball is a running sum within its innings, a window over at most a few hundred rows.
+    Players' rates leave out the matches of the ball's own fold and the held-out fold, so no ball's outcome is
+    among its own features, and none of a held-out match is in any.
     """
     keyed = balls.where(
         F.col("match_id").isNotNull() & F.col("inning").isNotNull() & F.col("over").isNotNull()
         & F.col("ball").isNotNull() & F.col("batsman").isNotNull() & F.col("bowler").isNotNull()
-    )
+    ).withColumn("fold", F.pmod(F.xxhash64("match_id"), F.lit(WICKET_FOLDS)).cast("int"))
     before = (
         Window.partitionBy("match_id", "inning")
         .orderBy("over", "ball")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     situated = keyed.select(
-        "match_id", "inning", "over", "ball", "batsman", "bowler",
+        "match_id", "inning", "over", "ball", "batsman", "bowler", "fold",
         M.is_real_dismissal().cast("int").alias("label"),
         F.coalesce(F.sum(F.col("is_wicket")).over(before), F.lit(0)).cast("double").alias("wickets_before"),
         F.coalesce(F.sum(F.col("total_runs")).over(before), F.lit(0)).cast("double").alias("runs_before"),
     )
-    bat = keyed.groupBy("batsman").agg(
-        M.ratio(F.count_if(M.is_real_dismissal()), M.balls()).alias("batsman_out_rate")
-    )
-    bowl = keyed.groupBy("bowler").agg(
-        M.ratio(F.count_if(M.is_real_dismissal()), M.balls()).alias("bowler_wicket_rate")
-    )
-    return situated.join(bat, "batsman").join(bowl, "bowler").select(
-        "match_id", "inning", "over", "ball", "batsman", "bowler", "label",
+
+    def by_fold(player: str) -> DataFrame:
+        outs = [F.count_if(M.is_real_dismissal() & (F.col("fold") == f)) for f in range(WICKET_FOLDS)]
+        faced = [F.count_if(F.col("fold") == f) for f in range(WICKET_FOLDS)]
+        return keyed.groupBy(player).agg(F.array(*outs).alias(f"{player}_outs"), F.array(*faced).alias(f"{player}_balls"))
+
+    def elsewhere(counts: str) -> F.Column:
+        others = F.filter(counts, lambda n, f: (f != 0) & (f != F.col("fold")))
+        return F.aggregate(others, F.lit(0).cast("long"), lambda a, n: a + n)
+
+    def rate(player: str) -> F.Column:
+        return (elsewhere(f"{player}_outs") + USUAL_OUT_RATE * USUAL_WEIGHT) / (elsewhere(f"{player}_balls") + USUAL_WEIGHT)
+
+    return situated.join(by_fold("batsman"), "batsman").join(by_fold("bowler"), "bowler").select(
+        "match_id", "inning", "over", "ball", "batsman", "bowler", "fold", "label",
         F.col("over").cast("double").alias("over_d"),
         F.col("inning").cast("double").alias("inning_d"),
-        "wickets_before", "runs_before", "batsman_out_rate", "bowler_wicket_rate",
+        "wickets_before", "runs_before",
+        rate("batsman").alias("batsman_out_rate"), rate("bowler").alias("bowler_wicket_rate"),
     )
 
 
-def fit_wicket_model(features: DataFrame, seed: int = 5) -> tuple[PipelineModel, DataFrame, float]:
-    """Logistic regression of dismissal on ball situation; returns model, scored balls and held-out AUC.
-
-    The split is by match, so no held-out ball shares a match with a
-    training ball.
-    """
+def fit_wicket_model(features: DataFrame) -> tuple[PipelineModel, DataFrame, float]:
+    """Logistic regression of dismissal on ball situation; returns model, scored balls and the AUC on held-out matches."""
     cols = ["over_d", "inning_d", "wickets_before", "runs_before", "batsman_out_rate", "bowler_wicket_rate"]
     pipeline = Pipeline(
         stages=[
@@ -203,7 +214,7 @@ def fit_wicket_model(features: DataFrame, seed: int = 5) -> tuple[PipelineModel,
         ]
     )
     features = features.checkpoint()
-    held = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(5)) == 0
+    held = F.col("fold") == 0
     model = pipeline.fit(features.where(~held))
     test = model.transform(features.where(held))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
@@ -216,58 +227,57 @@ def fit_wicket_model(features: DataFrame, seed: int = 5) -> tuple[PipelineModel,
 
 # Match winner.
 
+#: Days that recent form looks back.
+FORM_DAYS = 365
+#: Matches, half of them won, that are assumed of every team.
+EVEN_MATCHES = 4
+
 
 def match_winner_features(matches: DataFrame) -> DataFrame:
-    """Per decided match: toss, venue, teams and each team's previous-season win share.
+    """Per decided match: toss, and how both teams did before its day: lately, altogether and at its venue.
 
-    Matches are those of :func:`decided_matches`. Form is the
-    share of matches a team won in the season before, an aggregate per
-    (team, season) joined on the season number.
+    Matches are those of :func:`decided_matches`. Results are summed per team and day first, so windows
+    hold one row per day of play. All three are shares of matches won, drawn towards one half where there are few.
     """
-    agreed = decided_matches(matches)
-    per_team = agreed.select(
-        "season", "match_id", F.explode(F.array("team1", "team2")).alias("team"), "winner"
-    )
-    form = per_team.groupBy("team", "season").agg(
-        M.ratio(F.count_if(F.col("winner") == F.col("team")), F.count(F.lit(1))).alias("win_share")
-    ).select("team", (F.col("season") + 1).alias("season"), "win_share")
-    f1 = form.select(F.col("team").alias("team1"), "season", F.col("win_share").alias("team1_form"))
-    f2 = form.select(F.col("team").alias("team2"), "season", F.col("win_share").alias("team2_form"))
-    return (
-        agreed.join(f1, ["team1", "season"], "left")
-        .join(f2, ["team2", "season"], "left")
-        .select(
-            "match_id",
-            "season",
-            "team1",
-            "team2",
-            F.coalesce("match_venue", F.lit("unknown")).alias("venue"),
-            (F.col("toss_winner") == F.col("team1")).cast("double").alias("team1_won_toss"),
-            (F.col("toss_decision") == "bat").cast("double").alias("toss_bat"),
-            F.coalesce("team1_form", F.lit(0.5)).alias("team1_form"),
-            F.coalesce("team2_form", F.lit(0.5)).alias("team2_form"),
-            "label",
-        )
-        .na.fill({"team1_won_toss": 0.0, "toss_bat": 0.0})
+    agreed = decided_matches(matches).withColumn("venue", F.coalesce("match_venue", F.lit("unknown")))
+    sides = agreed.select("match_date", "venue", "winner", F.explode(F.array("team1", "team2")).alias("team"))
+
+    def share(sums: DataFrame, keys: list[str], days: int, name: str) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(F.unix_date("match_date")).rangeBetween(days, -1)
+        won, played = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("won", "played"))
+        return sums.withColumn(name, (won + EVEN_MATCHES / 2) / (played + EVEN_MATCHES))
+
+    counts = [F.count_if(F.col("winner") == F.col("team")).alias("won"), F.count("*").alias("played")]
+    by_day = sides.groupBy("team", "match_date").agg(*counts)
+    by_day = share(share(by_day, ["team"], -FORM_DAYS, "form"), ["team"], Window.unboundedPreceding, "strength")
+    at_venue = share(sides.groupBy("team", "venue", "match_date").agg(*counts), ["team", "venue"], Window.unboundedPreceding, "at_venue")
+    found = agreed
+    for side in ("team1", "team2"):
+        found = found.join(by_day.select(F.col("team").alias(side), "match_date", *[F.col(c).alias(f"{side}_{c}") for c in ("form", "strength")]), [side, "match_date"])
+        found = found.join(at_venue.select(F.col("team").alias(side), "venue", "match_date", F.col("at_venue").alias(f"{side}_at_venue")), [side, "venue", "match_date"])
+    return found.select(
+        "match_id", "match_date", "season", "team1", "team2", "venue",
+        F.coalesce((F.col("toss_winner") == F.col("team1")).cast("double"), F.lit(0.5)).alias("team1_won_toss"),
+        F.coalesce((F.col("toss_decision") == "bat").cast("double"), F.lit(0.5)).alias("toss_bat"),
+        *[f"{side}_{c}" for side in ("team1", "team2") for c in ("form", "strength", "at_venue")],
+        "label",
     )
 
 
-def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[PipelineModel, DataFrame, float]:
-    """Logistic regression for team1 winning; returns model, scored matches and held-out AUC.
+def fit_match_winner_model(features: DataFrame, train_share: float = 0.8) -> tuple[PipelineModel, DataFrame, float]:
+    """Logistic regression for team1 winning; returns model, scored matches and the AUC on later matches.
 
-    Features are both teams' previous-season form, their difference and
-    the toss; team and venue identities are left out, as one-hot codes of
-    them only fit noise at the number of matches a league plays.
+    The model learns from the first ``train_share`` of matches by date and is measured on those after them, as
+    earlier results are among the features of later matches.
     """
-    with_diff = features.withColumn("form_diff", F.col("team1_form") - F.col("team2_form"))
-    assemble = VectorAssembler(
-        inputCols=["team1_form", "team2_form", "form_diff", "team1_won_toss", "toss_bat"], outputCol="features"
-    )
+    gaps = {f"{c}_gap": F.col(f"team1_{c}") - F.col(f"team2_{c}") for c in ("form", "strength", "at_venue")}
+    assemble = VectorAssembler(inputCols=[*gaps, "team1_won_toss", "toss_bat"], outputCol="features")
     pipeline = Pipeline(stages=[assemble, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)])
-    features = with_diff.checkpoint()
-    held = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(5)) == 0
-    model = pipeline.fit(features.where(~held))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(features.where(held)))
+    features = features.withColumns(gaps).checkpoint()
+    last_day = features.agg(F.percentile_approx(F.unix_date("match_date"), train_share, 10_000)).first()[0]
+    later = F.unix_date("match_date") > F.lit(last_day)
+    model = pipeline.fit(features.where(~later))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(features.where(later)))
     scored = model.transform(features).select(
         "match_id", "team1", "team2", vector_to_array("probability")[1].alias("team1_win_probability"),
         F.when(vector_to_array("probability")[1] >= 0.5, F.col("team1")).otherwise(F.col("team2"))
@@ -282,7 +292,7 @@ def fit_match_winner_model(features: DataFrame, seed: int = 3) -> tuple[Pipeline
 def decided_matches(matches: DataFrame) -> DataFrame:
     """One row per match whose earliest-date rows agree on two different teams and a winner among them.
 
-    Toss, venue and season come from those rows; ``label`` is 1.0 when
+    Toss, venue, date and season come from one of those rows, the same in every run; ``label`` is 1.0 when
     team1 won.
     """
     keyed = matches.where(F.col("match_id").isNotNull())
@@ -292,14 +302,9 @@ def decided_matches(matches: DataFrame) -> DataFrame:
         rows.groupBy("match_id")
         .agg(
             F.count_distinct(F.struct("team1", "team2", "winner")).alias("versions"),
-            F.first("team1").alias("team1"),
-            F.first("team2").alias("team2"),
-            F.first("winner").alias("winner"),
-            F.first("toss_winner").alias("toss_winner"),
-            F.first("toss_decision").alias("toss_decision"),
-            F.first("match_venue").alias("match_venue"),
-            F.year(F.first("match_date")).cast("int").alias("season"),
+            F.min(F.struct("team1", "team2", "winner", "toss_winner", "toss_decision", "match_venue", "match_date")).alias("row"),
         )
+        .select("match_id", "versions", "row.*", F.year("row.match_date").cast("int").alias("season"))
         .where(
             (F.col("versions") == 1)
             & F.col("team1").isNotNull()
@@ -316,6 +321,7 @@ def decided_matches(matches: DataFrame) -> DataFrame:
             "toss_winner",
             "toss_decision",
             "match_venue",
+            "match_date",
             (F.col("winner") == F.col("team1")).cast("double").alias("label"),
         )
     )

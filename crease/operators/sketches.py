@@ -8,6 +8,8 @@ not by the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,21 @@ def approx_strike_rate_percentiles(
 
 
 def approx_top_boundary_hitters(balls: DataFrame, share: float = 0.01) -> DataFrame:
-    """Batsmen who hit at least ``share`` of all boundary balls, with their counts.
+    """Batsmen who hit at least ``share`` of all boundary balls, with their estimated counts.
 
-    Boundary balls are counted per batsman with map-side partial counts,
-    so each task holds one counter per name it has seen and the shuffle
-    moves one partial count per name and task. The overall count is one
-    scalar, read first and applied as a literal threshold.
+    One pass keeps a summary of frequent names per task and merges the summaries. A summary holds up to
+    100 / share names, however many there are, which keeps every estimate within share / 20 of all
+    boundaries and never below the true count. With fewer names than that, counts are exact. ``share`` is at
+    least 0.0001.
     """
-    boundaries = balls.where(F.col("batsman_runs").isin(*M.BOUNDARY_VALUES))
-    total = boundaries.count()
+    hits = balls.where(F.col("batsman_runs").isin(*M.BOUNDARY_VALUES))
+    reported, tracked = math.ceil(1.1 / share), math.ceil(100 / share)
+    top = F.expr(f"approx_top_k(batsman, {reported}, {tracked}) filter (where batsman is not null)")
+    summary = hits.agg(F.count("*").alias("total"), top.alias("top"))
     return (
-        boundaries.where(F.col("batsman").isNotNull())
-        .groupBy("batsman")
-        .agg(F.count(F.lit(1)).alias("boundaries"))
-        .where(F.col("boundaries") >= F.lit(float(share) * total))
+        summary.select("total", F.explode("top").alias("found"))
+        .where(F.col("found.count") >= F.lit(float(share)) * F.col("total"))
+        .select(F.col("found.item").alias("batsman"), F.col("found.count").alias("boundaries"))
     )
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import cleaning, match_reports, player_reports, quality, ratings, scorecards
+from crease.operators import careers, cleaning, match_reports, player_reports, profiling, quality, ratings, run_values, scorecards
 from crease.session import new_output_path
 from crease.sources.sinks import materialize
-from crease.sources.tables import read_balls, read_matches, read_prices
+from crease.sources.tables import BALL_TABLE, MATCH_TABLE, read_balls, read_matches, read_prices
 
 
 # Scorecards.
@@ -202,3 +202,24 @@ def player_form_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_ball_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(cleaning.clean_ball_table(read_balls(spark, tables_dir)), new_output_path(spark, "clean_balls"))
+
+
+def run_value_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that batsmen add and bowlers save against what is usual in the same situation."""
+    return run_values.run_value_ratings(read_balls(spark, tables_dir))
+
+
+def player_team_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's unbroken spells with a team, for retention and matching bids at the auction."""
+    return careers.player_team_spells(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
+
+
+def next_season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs and wickets to expect of every player in each season, from the seasons before it."""
+    return careers.next_season_forecast(read_balls(spark, tables_dir), read_matches(spark, tables_dir))
+
+
+def raw_data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every column of the match and ball tables holds."""
+    matches = profiling.profile_columns(read_matches(spark, tables_dir), MATCH_TABLE)
+    return matches.unionByName(profiling.profile_columns(read_balls(spark, tables_dir), BALL_TABLE))

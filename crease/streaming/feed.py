@@ -243,7 +243,7 @@ SUMMARIES = {"innings": innings_score, "bowler": bowler_figures}
 
 # Reference SQL (DuckDB) stating what the feed reports return.
 
-_FINAL_STATES_SQL = """
+FINAL_STATES_SQL = """
 final_states AS (
     SELECT * FROM (
         SELECT f.*, row_number() OVER (PARTITION BY match_id, inning, over, ball
@@ -257,7 +257,7 @@ SELECT DISTINCT * FROM ball_feed
 """
 
 LIVE_INNINGS_SCORE_SQL = f"""
-WITH {_FINAL_STATES_SQL}
+WITH {FINAL_STATES_SQL}
 SELECT match_id, inning, batting_team, CAST(sum(total_runs) AS BIGINT) AS runs,
        count(*) FILTER (WHERE is_wicket = 1) AS wickets,
        count(*) FILTER (WHERE extras IS NULL OR extras NOT IN ('wides', 'noballs')) AS legal_balls,
@@ -266,7 +266,7 @@ FROM final_states GROUP BY match_id, inning, batting_team
 """
 
 LIVE_BOWLER_FIGURES_SQL = f"""
-WITH {_FINAL_STATES_SQL}
+WITH {FINAL_STATES_SQL}
 SELECT match_id, bowler,
        count(*) FILTER (WHERE extras IS NULL OR extras NOT IN ('wides', 'noballs')) AS legal_balls,
        CAST(sum(total_runs) AS BIGINT) AS runs_conceded,
@@ -308,7 +308,7 @@ WHERE f.first_rn = 1 AND l.last_rn = 1 AND f.revisions >= 2
 """
 
 FEED_UPSERT_DELIVERIES_SQL = f"""
-WITH {_FINAL_STATES_SQL}
+WITH {FINAL_STATES_SQL}
 SELECT {", ".join(BALL_COLUMNS)} FROM ball_records b
 WHERE NOT EXISTS (SELECT 1 FROM final_states f WHERE f.match_id = b.match_id AND f.inning = b.inning
                   AND f.over = b.over AND f.ball = b.ball)
