@@ -30,8 +30,8 @@ N_IDS = 1 << 16
 STRETCH = 256
 #: Ids that fill a block; a longer document has a block of its own.
 BLOCK_IDS = 1 << 17
-#: Documents tokenised at once, which bounds a worker's memory.
-BATCH = 256
+#: Documents tokenised at once: few, so that their words stay in the processor's cache.
+BATCH = 64
 
 
 def limited_code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -117,30 +117,33 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     id_name, arrow_id = id_type.simpleString(), to_arrow_type(id_type)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_path)
+        encoder, end, totals = byte_level_encoder(tokenizer_path), np.array([end_id], dtype="<u2").tobytes(), np.zeros(N_IDS, dtype=np.int64)
         for batch in batches:
             for k in range(0, batch.num_rows, BATCH):
                 part = batch.slice(k, BATCH)
-                ids = [np.append(i, np.uint16(end_id)).tobytes() for i in encoder.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids = [i.tobytes() + end for i in encoder.encode(part.column(1).to_pylist())]
+                totals += np.bincount(np.frombuffer(b"".join(ids), dtype="<u2"), minlength=N_IDS)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names=["doc_id", "ids", "totals"])
+        # Each task's last row says how often it met every id.
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, arrow_id), pa.nulls(1, pa.binary()), pa.array([totals.tobytes()], pa.binary())], names=["doc_id", "ids", "totals"])
 
     # Stored before they are sorted: sorting looks at its input twice.
-    tokens_path, tokens_schema = new_output_path(spark, "document-ids"), f"doc_id {id_name}, ids binary"
+    tokens_path, tokens_schema = new_output_path(spark, "document-ids"), f"doc_id {id_name}, ids binary, totals binary"
     docs.select("doc_id", "text").mapInArrow(tokenise, tokens_schema).write.option("compression", "zstd").parquet(tokens_path)
-    tokens = spark.read.schema(tokens_schema).parquet(tokens_path)
+    stored = spark.read.schema(tokens_schema).parquet(tokens_path)
+    tokens = stored.where("ids is not null").select("doc_id", "ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(N_IDS, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                seen, times = np.unique(np.frombuffer(ids.as_buffer(), dtype="<u2"), return_counts=True)
-                totals[seen] += times
+            for counted in batch.column(0):
+                totals += np.frombuffer(counted.as_buffer(), dtype=np.int64)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(totals[seen])], names=["id", "n"])
 
     # At most 65,536 rows, whatever the size of the corpus.
     counts = np.zeros(N_IDS, dtype=np.int64)
-    for row in tokens.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in stored.where("totals is not null").select("totals").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row["id"]] = row["n"]
     lengths = limited_code_lengths(counts).tobytes()
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
