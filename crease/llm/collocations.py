@@ -194,12 +194,13 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
-    """lang, phrase, size and count of the frequent phrases; the phrase of size 0 is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(_packed(_bitmap(frequent)))
+def _names(docs: DataFrame, frequent: np.ndarray, left: DataFrame, max_words: int) -> DataFrame:
+    """key, check, lang and phrase of the phrases left to name that these documents hold; ``frequent`` is the bitmap of all."""
+    context = docs.sparkSession.sparkContext
+    shared, wanted = context.broadcast(_packed(frequent)), context.broadcast(_packed(_bitmap(left)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = _unpacked(shared.value)
+        bitmap, unnamed = _unpacked(shared.value), _unpacked(wanted.value)
         named = np.zeros(1 << NAMED_BITS, dtype=np.uint64)
         named[0] = ~named[0]  # no key that belongs there
         for lang, text in _texts(batches):
@@ -213,7 +214,9 @@ def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
                 at, keys = at[passed], keys[passed]
                 is_open = np.zeros(len(words.starts) + 1, dtype=bool)
                 is_open[at] = True
-                keys, first = np.unique(keys, return_index=True)
+                asked = _passes(unnamed, keys)
+                at = at[asked]
+                keys, first = np.unique(keys[asked], return_index=True)
                 slots = keys >> np.uint64(64 - NAMED_BITS)
                 new = named[slots] != keys
                 named[slots[new]] = keys[new]
@@ -226,8 +229,23 @@ def _named(docs: DataFrame, frequent: DataFrame, max_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, names=["key", "check", "lang", "phrase"])
 
     names = docs.mapInArrow(name, "key long, check long, lang string, phrase string")
-    names = names.groupBy("key", "check").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    counts = frequent.select("key", F.shiftright("tag", 4).alias("check"), F.expr(SIZE).alias("size"), "count")
+    return names.groupBy("key", "check").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+
+
+def _named(parts: list[DataFrame], frequent: DataFrame, max_words: int) -> DataFrame:
+    """lang, phrase, size and count of the frequent phrases; the phrase of size 0 is empty.
+
+    ``parts`` are documents from few to all. The first ones hold most frequent phrases, so the many tasks over
+    all documents have few left to name, instead of each naming all that it meets.
+    """
+    counts = left = frequent.select("key", F.shiftright("tag", 4).alias("check"), F.expr(SIZE).alias("size"), "count")
+    bitmap, names = _bitmap(frequent), None
+    for part in parts:
+        found = _stored(_names(part, bitmap, left, max_words).join(left.select("key", "check"), ["key", "check"], "left_semi"), "phrase-names")
+        names = found if names is None else names.union(found)
+        left = left.join(found, ["key", "check"], "left_anti")
+        if left.isEmpty():
+            break
     return counts.join(names, ["key", "check"]).select("lang", "phrase", "size", "count")
 
 
@@ -258,7 +276,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     while True:
         missed = found.where(f"{SIZE} < {max_words} and not {KNOWN}")
         if missed.isEmpty():
-            return _named(texts, frequent, max_words)
+            return _named([drawn.sample(0.1, seed), drawn, texts], frequent, max_words)
         counted, bitmap = bitmap, bitmap | _bitmap(missed)
         found = _stored(_count_phrases(texts, range(2, max_words + 1), bitmap, counted).where(wanted), "frequent-phrases")
         frequent = frequent.union(found)
