@@ -15,11 +15,12 @@ from crease.functions import metrics as M
 
 PURSE = 8500.0
 PLACES = {"batsman": 9, "bowler": 6, "all_rounder": 3}
-#: Charges tried in one pass over the candidates, and passes that narrow them down.
+#: Charges tried in one pass over the candidates.
 CHARGES = 16
-PASSES = 4
 #: A squad this close to the bound is taken for the best.
 ALLOWED_ERROR = 0.0005
+#: The first search takes in players this close to the charged squad, as a share of the bound; later ones more.
+FIRST_SLACK = ALLOWED_ERROR / 256
 #: Players among whom the last step may choose.
 MAX_FINALISTS = 5000
 
@@ -111,19 +112,24 @@ def best_squad(candidates: DataFrame, purse: float = PURSE, places: dict[str, in
     No role exceeds its places and all prices together stay within the purse. The squad's value is at most
     ALLOWED_ERROR below the largest possible. Equally good squads may take each other's place.
     """
-    candidates = candidates.where(F.col("price") <= purse).checkpoint()
+    # Of players alike in role, price and value a squad takes at most as many as a role has places.
+    alike = Window.partitionBy("role", "price", "value").orderBy("player")
+    candidates = candidates.where(F.col("price") <= purse).withColumn("n", F.row_number().over(alike)).where(F.col("n") <= max(places.values())).drop("n").checkpoint()
     low, high = 0.0, (candidates.agg(F.max(F.col("value") / F.col("price"))).first()[0] or 0.0)
-    for _ in range(PASSES):
+    while True:
         charges = sorted({low + (high - low) * k / (CHARGES - 1) for k in range(CHARGES)})
         squads = _charged_squads(candidates, charges, places)
         bounds = [_bound(c, squads[c], purse) for c in charges]
         at = bounds.index(min(bounds))
         charge, bound = charges[at], bounds[at]
         low, high = charges[max(at - 1, 0)], charges[min(at + 1, len(charges) - 1)]
+        # Among many players the bound only helps if the charge is exact to far less than the allowed error.
+        if (high - low) * purse <= ALLOWED_ERROR * bound / 10:
+            break
     # A player left out of the charged squad costs the gap to its weakest place; those too far below can't help.
     last = {role: min((p["worth"] for p in squads[charge] if p["role"] == role), default=0.0) if sum(p["role"] == role for p in squads[charge]) >= n else 0.0 for role, n in places.items()}
     weakest = F.create_map(*[F.lit(x) for item in last.items() for x in item])[F.col("role")]
-    slack = ALLOWED_ERROR * bound
+    slack = FIRST_SLACK * bound
     while True:
         near = candidates.where(F.col("value") - F.lit(charge) * F.col("price") >= weakest - slack - 1e-9)
         finalists = near.limit(MAX_FINALISTS + 1).collect()
@@ -133,4 +139,4 @@ def best_squad(candidates: DataFrame, purse: float = PURSE, places: dict[str, in
         # Any squad worth more than bound - slack would have been among the combinations.
         if value >= bound - max(slack, ALLOWED_ERROR * bound) or slack >= bound:
             return candidates.where(F.col("player").isin(names)).select("player", "role", "price", "value")
-        slack *= 3
+        slack *= 4

@@ -77,3 +77,10 @@ def test_rerun_of_seasons_leaves_no_old_rows(spark, scratch_dir):
     assert run_enriched_deliveries(spark, f"{scratch_dir}/before", f"{scratch_dir}/table").count() == 4
     rerun = run_enriched_deliveries(spark, f"{scratch_dir}/after", f"{scratch_dir}/table", seasons=[2019, 2020])
     assert sorted(tuple(r) for r in rerun.select("match_id", "season").collect()) == [(1, 2020)] * 2 + [(2, 2018)] * 2
+
+
+def test_squad_is_found_among_thousands_of_nearly_equal_players(spark):
+    nearly = ("concat('p', id) AS player", "element_at(array('batsman', 'bowler', 'all_rounder'), int(id % 3) + 1) AS role",
+              "100.0D + id % 101 / 100 AS price", "1000.0D + id % 9973 / 2000 AS value")
+    chosen = squad.best_squad(spark.range(20_000).selectExpr(*nearly), 700.0, PLACES).collect()
+    assert len(chosen) == 6 and sum(p.value for p in chosen) >= 0.999 * 6 * 1005
