@@ -14,7 +14,7 @@ from crease.session import new_output_path
 from crease.sources import landing_csv
 from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls, read_csv_lines, read_feed
-from crease.streaming.feed import FINAL_STATES_SQL, final_ball_states
+from crease.streaming.feed import FINAL_STATES_SQL, by_fed_match, final_ball_states
 
 
 def run_landing_load(spark: SparkSession, lines: DataFrame, kind: str, target: str) -> DataFrame:
@@ -54,10 +54,11 @@ def run_combined_ball_table(balls: DataFrame, lines: DataFrame, feed: DataFrame,
     left out whole and listed at ``target``-files-rejected.
     """
     landed = run_landing_load(balls.sparkSession, lines, "deliveries", f"{target}-files")
-    fed = final_ball_states(feed)
+    fed = materialize(final_ball_states(feed), f"{target}-fed")
     loaded = balls.select(F.lit("stored").alias("source"), *BALL_COLUMNS).unionByName(landed.select(F.lit("file").alias("source"), *BALL_COLUMNS))
-    kept = loaded.join(fed.select(*BALL_KEY), BALL_KEY, "left_anti").select("source", *BALL_COLUMNS)
-    return materialize(kept.unionByName(fed.select(F.lit("feed").alias("source"), *BALL_COLUMNS)), target)
+    in_feed, others = by_fed_match(loaded, fed)
+    kept = in_feed.join(fed.select(*BALL_KEY), BALL_KEY, "left_anti").select("source", *BALL_COLUMNS)
+    return materialize(others.unionByName(kept).unionByName(fed.select(F.lit("feed").alias("source"), *BALL_COLUMNS)), target)
 
 
 def combined_ball_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from crease.functions import metrics as M
 from crease.schemas import BALL_COLUMNS, BALL_KEY, FEED_COLUMNS, FEED_SCHEMA
 from crease.sources.sinks import read_or_empty
 
+#: Matches that are sent to every task, as one number each.
+MAX_SENT_MATCHES = 5_000_000
+
 def read_feed_stream(
     spark: SparkSession, path: str, base_path: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -56,6 +59,18 @@ def final_ball_states(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*BALL_KEY).agg(best).select("best.*").select(*FEED_COLUMNS)
 
 
+def by_fed_match(balls: DataFrame, fed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``balls`` whose match ``fed`` mentions, and all others.
+
+    Only the first can hold a ball of the feed. The others need no join by ball, so they stay where they are.
+    """
+    matches = fed.select(F.col("match_id").alias("_fed_match")).distinct()
+    if matches.count() <= MAX_SENT_MATCHES:
+        matches = F.broadcast(matches)
+    same = F.col("match_id").eqNullSafe(F.col("_fed_match"))
+    return balls.join(matches, same, "left_semi"), balls.join(matches, same, "left_anti")
+
+
 def feed_lateness_report(feed: DataFrame, late_after_seconds: float = 300.0) -> DataFrame:
     """Per match: messages, late messages, their share and the worst delay."""
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)

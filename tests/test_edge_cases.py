@@ -11,6 +11,7 @@ from crease.operators import enrich, player_stats, reports, shortlists
 from crease.schemas import BALL_SCHEMA, MATCH_SCHEMA
 from crease.sources.sinks import materialize
 from crease.sources.tables import read_balls
+from crease.streaming.feed import by_fed_match
 from tests.conftest import assert_same_rows
 from tests.fixtures import ball_row, match_row
 
@@ -126,3 +127,11 @@ def test_invariants(spark, small_dir):
     assert venue_total == enriched.agg({"total_runs": "sum"}).first()[0]
     hitters = shortlists.hard_hitters(balls, matches, k=1000).collect()
     assert all(r.runs_from_fours + r.runs_from_sixes == r.total_boundary_runs for r in hitters)
+
+
+def test_balls_of_matches_outside_the_feed_are_not_joined_by_ball(spark):
+    balls = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (None, 1)], "match_id long, ball int")
+    fed = spark.createDataFrame([(1, 1), (1, 1), (3, 1)], "match_id long, ball int")
+    in_feed, others = by_fed_match(balls, fed)
+    assert sorted(map(tuple, in_feed.collect())) == [(1, 1), (1, 2)]
+    assert sorted(map(tuple, others.collect()), key=str) == [(2, 1), (None, 1)]
