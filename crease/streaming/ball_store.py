@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from crease.schemas import BALL_COLUMNS, BALL_KEY, BALL_SCHEMA, FEED_SCHEMA
 from crease.sources.sinks import read_or_empty
-from crease.streaming.feed import final_ball_states, read_upsert_log, upsert_log_writer
+from crease.streaming.feed import by_fed_match, final_ball_states, read_upsert_log, upsert_log_writer
 
 #: What ranks the reports of one ball; empty for balls that didn't come from the feed.
 STATE = ["revision", "received_at", "msg_id"]
@@ -23,7 +23,8 @@ STORED_COLUMNS = [*BALL_COLUMNS, "event_time", *STATE]
 STORED_SCHEMA = T.StructType(
     [*BALL_SCHEMA.fields, *(FEED_SCHEMA[c] for c in STORED_COLUMNS[len(BALL_COLUMNS) :]), T.StructField("match_group", T.LongType()), T.StructField("version", T.LongType())]
 )
-MATCHES_PER_PARTITION = 256
+#: A partition's span of match ids. Ids leave wide gaps, so it holds far fewer matches.
+MATCHES_PER_PARTITION = 8192
 
 
 def _match_group(matches_per_partition: int) -> Column:
@@ -46,7 +47,8 @@ def read_ball_store(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of every partition; no rows before anything is stored."""
     stored = read_or_empty(spark, path, STORED_SCHEMA)
     newest = stored.groupBy("match_group").agg(F.max("version").alias("version"))
-    return stored.join(newest, ["match_group", "version"], "left_semi")
+    # One row per partition: sent to all tasks, so that no ball is moved to look up its version.
+    return stored.join(F.broadcast(newest), ["match_group", "version"], "left_semi")
 
 
 def merge_feed(spark: SparkSession, messages: DataFrame, path: str, matches_per_partition: int = MATCHES_PER_PARTITION) -> None:
@@ -71,9 +73,10 @@ def merge_feed(spark: SparkSession, messages: DataFrame, path: str, matches_per_
         has_key = F.lit(True)
         for c in BALL_KEY:
             has_key &= F.col(c).isNotNull()
-        touched = stored.join(changed.select("match_group").distinct(), "match_group", "left_semi")
-        kept = touched.join(keys, same & (has_key | F.col("msg_id").isNotNull()), "left_anti")
-        _write(kept.select(changed.columns).union(changed), path, version)
+        touched = stored.join(F.broadcast(changed.select("match_group").distinct()), "match_group", "left_semi")
+        in_feed, others = by_fed_match(touched, changed)
+        kept = in_feed.join(keys, same & (has_key | F.col("msg_id").isNotNull()), "left_anti")
+        _write(others.select(changed.columns).union(kept.select(changed.columns)).union(changed), path, version)
     finally:
         changed.unpersist()
 

@@ -171,3 +171,11 @@ def test_landing_stream_processes_each_file_once(spark, scratch_dir):
     ]
     bad = [(r.file_name, r.first_bad_line) for r in spark.read.parquet(rejected).collect()]
     assert bad == [("landing/deliveries/d3.csv", 3)]
+
+
+def test_match_ids_with_gaps_make_few_partitions(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    balls = spark.createDataFrame([_message(None, None) | {"match_id": 1_000_000_000 + 300 * i} for i in range(100)], FEED_SCHEMA)
+    ball_store.create_ball_store(balls, table)
+    assert ball_store.read_ball_store(spark, table).count() == 100
+    assert len({f.split("/")[0] for f in _stored_files(table)}) < 10
