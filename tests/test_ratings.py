@@ -101,3 +101,12 @@ def test_clean_ball_table_equals_plain_python(spark, tiny_dir, monkeypatch, max_
     rows += [dict.fromkeys(names) | {"bowler": s, "player_dismissed": "NA"} for s in ("Åsa  Ek", "Åsa Ek", "ÅSA EK", "Asa Ek")]
     got = cleaning.clean_ball_table(_balls(spark, rows)).collect()
     assert_same_rows(got, list(_cleaned_by_force(rows)))
+
+
+def test_names_are_normalised_once_per_spelling(spark, capsys):
+    rows = [dict.fromkeys(BALL_COLUMNS) | {"batsman": name} for name in ("Ann Lee", "Ann Lee", "ann  lee")]
+    found = cleaning.name_corrections(_balls(spark, rows))
+    found.explain()
+    # The normaliser has run on stored counts, so the plan no longer holds it, nor the ball table.
+    assert "normalized_name" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("ann  lee", "Ann Lee")]
