@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crease.functions import metrics as M
 from crease.functions.ranking import desc_first, numbered
 from crease.operators.enrich import match_lookup
+from crease.session import keep_by
 
 BATTING, BOWLING = "batting", "bowling"
 
@@ -18,7 +19,8 @@ def opposition_adjusted_rates(balls: DataFrame, penalty: float = 100.0, toleranc
     Runs off a ball are taken as a common mean plus a number for the batsman and one for the bowler: those that
     minimise the squared errors plus ``penalty`` times all squared player numbers. Only sums per pair of players
     enter the solution. They are solved for by conjugate gradients: each round joins the pairs with one number
-    per player, so the work follows the number of pairs, and no player's balls meet in one task.
+    per player, so the work follows the number of pairs, and no player's balls meet in one task. Pairs carry
+    numbers for names and stay dealt out by player over all rounds.
 
     Columns: player, side (batting or bowling), balls, raw_rate and adjusted_rate.
     """
@@ -26,19 +28,22 @@ def opposition_adjusted_rates(balls: DataFrame, penalty: float = 100.0, toleranc
     pairs = known.groupBy("batsman", "bowler").agg(F.count("*").cast("double").alias("n"), F.sum("batsman_runs").cast("double").alias("runs")).checkpoint()
     links = pairs.select(F.lit(BATTING).alias("side"), F.col("batsman").alias("player"), F.lit(BOWLING).alias("other_side"), F.col("bowler").alias("other"), "n", "runs")
     links = links.union(pairs.select(F.lit(BOWLING), "bowler", F.lit(BATTING), "batsman", "n", "runs"))
+    players = links.groupBy("side", "player").agg(F.sum("n").alias("n"), F.sum("runs").alias("runs")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     totals = pairs.agg(F.sum("n"), F.sum("runs")).first()
     all_balls, mean_gap = totals[0] or 1.0, totals[1] or 0.0
 
     # Each player's number x, what is left of their equation (gap) and the direction of the next step; the mean has its own.
     scale = F.col("n") + penalty
-    players = links.groupBy("side", "player").agg(F.sum("n").alias("n"), F.sum("runs").alias("runs"))
-    state = players.select("side", "player", "n", "runs", F.lit(0.0).alias("x"), F.col("runs").alias("gap"), (F.col("runs") / scale).alias("step"))
+    batsmen, bowlers = (players.where(F.col("side") == side).select(F.col("player").alias(name), F.col("id").alias(id)) for side, name, id in ((BATTING, "batsman", "id"), (BOWLING, "bowler", "other")))
+    numbered_pairs = pairs.join(batsmen, "batsman").join(bowlers, "bowler").select("id", "other", "n").checkpoint()
+    links = keep_by(numbered_pairs.union(numbered_pairs.select("other", "id", "n")), "other")
+    state = players.select("id", "n", F.lit(0.0).alias("x"), F.col("runs").alias("gap"), (F.col("runs") / scale).alias("step"))
     mean, mean_step, first = 0.0, mean_gap / all_balls, None
     for _ in range(max_rounds):
-        steps = state.select(F.col("side").alias("other_side"), F.col("player").alias("other"), "step")
-        met = links.join(steps, ["other_side", "other"]).groupBy("side", "player").agg(F.sum(F.col("n") * F.col("step")).alias("met"))
+        steps = state.select(F.col("id").alias("other"), "step")
+        met = links.join(steps, "other").groupBy("id").agg(F.sum(F.col("n") * F.col("step")).alias("met"))
         effect = scale * F.col("step") + F.col("n") * mean_step + F.coalesce("met", F.lit(0.0))
-        state = state.join(met, ["side", "player"], "left").withColumn("effect", effect).drop("met").checkpoint()
+        state = state.join(met, "id", "left").withColumn("effect", effect).drop("met").checkpoint()
         sums = state.agg(
             F.sum(F.col("gap") ** 2 / scale).alias("left"), F.sum(F.col("step") * F.col("effect")).alias("along"), F.sum(F.col("n") * F.col("step")).alias("mean"),
             F.sum(F.col("gap") * F.col("effect") / scale).alias("across"), F.sum(F.col("effect") ** 2 / scale).alias("size"),
@@ -56,10 +61,11 @@ def opposition_adjusted_rates(balls: DataFrame, penalty: float = 100.0, toleranc
         mean, mean_gap = mean + length * mean_step, mean_gap - length * mean_effect
         mean_step = mean_gap / all_balls + turn * mean_step
         gap = F.col("gap") - length * F.col("effect")
-        state = state.select("side", "player", "n", "runs", (F.col("x") + length * F.col("step")).alias("x"), gap.alias("gap"), (gap / scale + turn * F.col("step")).alias("step"))
+        state = state.select("id", "n", (F.col("x") + length * F.col("step")).alias("x"), gap.alias("gap"), (gap / scale + turn * F.col("step")).alias("step"))
     else:
         raise RuntimeError(f"player numbers still change after {max_rounds} rounds")
-    return state.select(
+    links.unpersist()
+    return players.join(state.select("id", "x"), "id").select(
         "player", "side", F.col("n").cast("long").alias("balls"), (F.col("runs") * 100 / F.col("n")).alias("raw_rate"), (100 * (F.lit(mean) + F.col("x"))).alias("adjusted_rate")
     )
 

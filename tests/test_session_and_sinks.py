@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from crease.session import checkpoint_root, new_output_path, output_root
+from crease.session import checkpoint_root, keep_by, new_output_path, output_root
 from crease.sources.sinks import materialize
 from crease.streaming.feed import read_upsert_log, upsert_log_writer
 
@@ -36,3 +36,14 @@ def test_upsert_log_keeps_latest_batch_per_key_and_tolerates_replays(spark, scra
     write(spark.createDataFrame([(1, 11)], "match_id bigint, runs bigint"), 1)
     rows = sorted(tuple(r) for r in read_upsert_log(spark, target, ["match_id"]).select("match_id", "runs").collect())
     assert rows == [(1, 11), (2, 20)]
+
+
+def test_kept_rows_are_not_dealt_out_again(spark, capsys):
+    kept = keep_by(spark.range(1000).selectExpr("id % 50 AS player", "id AS n"), "player")
+    kept.count()
+    joined = kept.hint("merge").join(spark.range(50).withColumnRenamed("id", "player"), "player")
+    joined.explain()
+    plan = capsys.readouterr().out
+    kept.unpersist()
+    # The join deals out the players that come to the kept rows, and nothing else.
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
