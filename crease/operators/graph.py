@@ -2,7 +2,9 @@
 
 An edge batsman -> bowler carries the number of real dismissals (kind
 neither NULL nor NA) of that batsman by that bowler. Each iteration is a
-join of the rank vector with the weighted edges and a sum per target;
+join of the rank vector with the weighted edges and a sum per target.
+Edges carry numbers for names and stay dealt out by source, so that an
+iteration moves only ranks and sums;
 rank held by nodes without out-edges is spread evenly over all nodes.
 The rank table is checkpointed every few iterations into the session's
 shared checkpoint folder, so lineage stays short and a lost executor
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import metrics as M
+from crease.session import keep_by
 
 
 def dismissal_edges(balls: DataFrame) -> DataFrame:
@@ -33,19 +36,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     Each iteration's ranks are checkpointed, and the change and the rank
     held by dangling nodes are read from them in one small aggregate.
     """
-    nodes = edges.select(F.col("src").alias("player")).union(edges.select(F.col("dst").alias("player"))).distinct()
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    shares = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-        .checkpoint()
-    )
-    has_out = out_weight.select(F.col("src").alias("player"), F.lit(True).alias("has_out"))
-    n = nodes.count()
+    edges = edges.checkpoint()
+    names = edges.select(F.col("src").alias("name")).union(edges.select(F.col("dst").alias("name"))).distinct()
+    names = names.select("name", F.monotonically_increasing_id().alias("player")).checkpoint()
+    n = names.count()
     if n == 0:
-        return nodes.select("player", F.lit(None).cast("double").alias("rank"))
+        return names.select(F.col("name").alias("player"), F.lit(None).cast("double").alias("rank"))
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    sources, targets = names.toDF("src", "src_id"), names.toDF("dst", "dst_id")
+    shares = edges.join(out_weight.join(sources, "src"), "src").join(targets, "dst")
+    shares = keep_by(shares.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), (F.col("weight") / F.col("out_weight")).alias("share")), "src")
+    has_out = shares.select(F.col("src").alias("player"), F.lit(True).alias("has_out")).distinct()
     ranks = (
-        nodes.join(has_out, "player", "left")
+        names.join(has_out, "player", "left")
         .select("player", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint()
     )
@@ -77,4 +80,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             break
     else:
         raise RuntimeError(f"ranks still change by {stats['change']} after {max_iter} rounds")
-    return ranks.select("player", "rank")
+    shares.unpersist()
+    return names.join(ranks, "player").select(F.col("name").alias("player"), "rank")

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from crease.operators import enrich, player_reports, player_stats, reports, scorecards, shortlists, sketches
+from crease.operators import enrich, graph, player_reports, player_stats, reports, scorecards, shortlists, sketches
 from crease.sources.tables import read_balls, read_matches
 
 
@@ -88,3 +88,12 @@ def test_balls_are_summed_per_match_before_seasons_are_joined(spark, small_dir):
 def test_recent_form_reads_the_balls_once(spark, small_dir):
     form = player_reports.recent_form(read_balls(spark, small_dir), read_matches(spark, small_dir))
     assert "ball_records" not in plan(form)
+
+
+def test_ranking_rounds_join_numbers_not_names(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "keep_by", lambda df, column: kept.append((column, df.dtypes)) or df.persist())
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 2.0)], "src string, dst string, weight double")
+    ranks = dict(map(tuple, graph.pagerank(edges).collect()))
+    assert kept == [("src", [("src", "bigint"), ("dst", "bigint"), ("share", "double")])]
+    assert set(ranks) == {"a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9 and abs(ranks["c"] - 0.05) < 1e-9
