@@ -1,7 +1,8 @@
 """Exact nearest batsmen by scoring profile, found with a grid join.
 
 Batsmen are points in a three-dimensional standardised feature space.
-Each point is placed in a cube of side ``h``; a query is joined only with
+Each point is placed in a cube of side ``h``, small enough that cubes in
+crowded places hold few points; a query is joined only with
 the points of its own and the 26 surrounding cubes. Every point within
 distance ``h`` of the query lies in those cubes, so when the query's k-th
 nearest candidate is within ``h`` its k nearest are exact. Queries not
@@ -71,6 +72,21 @@ def _cells(points: DataFrame, h: float) -> DataFrame:
     )
 
 
+def _first_side(points: DataFrame, side: float, most: float) -> float:
+    """``side``, halved until a place shares its cube with fewer than ``most`` places on average, itself included.
+
+    Batsmen crowd around the average, so cubes that suit evenly spread points would hold far too many there.
+    Points that coincide count as one place, as no cube parts them.
+    """
+    places = points.select(F.lit("").alias("player"), *FEATURES).distinct().checkpoint()
+    while side > 1e-9:
+        count = _cells(places, side).groupBy("c0", "c1", "c2").count()
+        if count.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] <= most:
+            break
+        side /= 2
+    return side
+
+
 def nearest_neighbours(points: DataFrame, k: int = 5, max_rounds: int = 64) -> DataFrame:
     """(player, rank, neighbour, distance) for the k nearest other points, ties by name."""
     points = points.checkpoint()
@@ -85,25 +101,21 @@ def nearest_neighbours(points: DataFrame, k: int = 5, max_rounds: int = 64) -> D
     extent = points.agg(*[(F.max(c) - F.min(c)).alias(c) for c in FEATURES]).first()
     diameter = math.sqrt(sum((extent[c] or 0.0) ** 2 for c in FEATURES)) or 1.0
     # Cube side for about 4k points per 27-cube neighbourhood at uniform density.
-    h = max(diameter * (4.0 * k / (27.0 * n)) ** (1.0 / 3.0), 1e-9)
+    h = _first_side(points, max(diameter * (4.0 * k / (27.0 * n)) ** (1.0 / 3.0), 1e-9), float(k))
     pending = points.select("player")
     results = None
     for _ in range(max_rounds):
         covers_all = h >= diameter
         cells = _cells(points, h)
         offsets = F.array(*[F.array(*[F.lit(v) for v in off]) for off in _OFFSETS])
-        replicated = cells.select(
-            F.col("player").alias("neighbour"),
-            *[F.col(c).alias(f"n_{c}") for c in FEATURES],
-            F.explode(offsets).alias("off"),
-            "c0", "c1", "c2",
-        ).select(
-            "neighbour",
-            *[f"n_{c}" for c in FEATURES],
-            *[(F.col(f"c{i}") + F.col("off")[i]).alias(f"c{i}") for i in range(3)],
+        others = cells.select(F.col("player").alias("neighbour"), *[F.col(c).alias(f"n_{c}") for c in FEATURES], "c0", "c1", "c2")
+        # Only the queries still open are copied to the cubes around them.
+        queries = (
+            cells.join(pending, "player", "left_semi")
+            .withColumn("off", F.explode(offsets))
+            .select("player", *FEATURES, *[(F.col(f"c{i}") + F.col("off")[i]).alias(f"c{i}") for i in range(3)])
         )
-        queries = cells.join(pending, "player", "left_semi")
-        pairs = queries.join(replicated, ["c0", "c1", "c2"]).where(F.col("player") != F.col("neighbour"))
+        pairs = queries.join(others, ["c0", "c1", "c2"]).where(F.col("player") != F.col("neighbour"))
         distance = F.sqrt(sum((F.col(c) - F.col(f"n_{c}")) ** 2 for c in FEATURES))
         order = Window.partitionBy("player").orderBy(F.col("distance"), F.col("neighbour"))
         ranked = (
@@ -128,4 +140,4 @@ def nearest_neighbours(points: DataFrame, k: int = 5, max_rounds: int = 64) -> D
 
 def similar_players(balls: DataFrame, min_balls: int = 500, k: int = 5) -> DataFrame:
     """For each regular batsman, the k most similar batsmen by scoring profile."""
-    return nearest_neighbours(standardise(batting_profiles(balls, min_balls)), k)
+    return nearest_neighbours(standardise(batting_profiles(balls, min_balls).checkpoint()), k)

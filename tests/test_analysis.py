@@ -172,3 +172,12 @@ def test_team_strength_orders_a_clear_hierarchy(spark):
     assert got["A"][0] > got["B"][0] > got["C"][0]
     assert abs(sum(v[0] for v in got.values())) < 1e-9
     assert got["A"][1] == 19 and got["B"][1] == 19
+
+
+def test_crowded_batsmen_get_small_cubes(spark):
+    crowd = [(f"p{i}", *(np.random.default_rng(i).normal(0, 0.01, 3).tolist())) for i in range(400)]
+    points = spark.createDataFrame([*crowd, ("far", 50.0, 50.0, 50.0)], "player string, strike_rate double, boundary_share double, dot_share double")
+    side = similarity._first_side(points, 10.0, 5.0)
+    met = similarity._cells(points, side).groupBy("c0", "c1", "c2").count().agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0]
+    assert met <= 5
+    assert similarity.nearest_neighbours(points).count() == 401 * 5
