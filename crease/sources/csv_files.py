@@ -34,7 +34,7 @@ NUMBERED = "file string, record long, block long, place long, value string"
 
 def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw lines with their file, the byte range that they were read from, and whether their quotes are odd."""
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(paths)
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value", (quotes % 2).alias("odd"))
 
@@ -95,7 +95,7 @@ def _typed(text: Column, field: T.StructField) -> Column:
     pattern = DATE if isinstance(field.dataType, T.DateType) else INTEGER
     value = F.when(text.rlike(pattern), text.try_cast(field.dataType))
     wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "), text)).cast(field.dataType)
-    return F.when(text.isNull() | value.isNotNull(), value).otherwise(wrong)
+    return F.coalesce(value, F.when(text.isNotNull(), wrong))
 
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.StructType, null_marker: str | None = None) -> DataFrame:
@@ -111,7 +111,8 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.Struct
     names = schema.fieldNames()
     texts = T.StructType([*(T.StructField(n, T.StringType()) for n in names), T.StructField(BAD, T.StringType())])
     fields = records.select(text.alias("value")).where("value != ''").select("value", F.from_csv("value", _ddl(texts), FIELD_OPTIONS | {"columnNameOfCorruptRecord": BAD}).alias("f"))
-    is_header = F.lit(True)
+    # Few lines but headers hold a column's name, so other lines needn't be parsed to tell. Quotes in a name are doubled.
+    is_header = F.contains(F.col("value"), F.lit(names[0].split('"')[0]))
     for name in names:
         is_header &= F.col("f")[name].eqNullSafe(F.lit(name))
     wrong = F.raise_error(F.concat(F.lit(f"not {len(names)} fields: "), "value")).cast("string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime
+import os
 import random
 import uuid
 
@@ -86,3 +87,13 @@ def test_tables_are_read_by_name(spark, scratch_dir):
     rows = spark.sql(f"SELECT season, ball_result, match_venue, match_date FROM {database}.deliveries_v03").collect()
     assert sorted(map(tuple, rows), key=str) == sorted([(2018, "boundary", None, day), (2018, "boundary", "Old, Ground", day.replace(year=2018))], key=str)
     spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_data_lines_are_told_from_headers_before_they_are_parsed(spark, scratch_dir, capsys):
+    path = os.path.join(scratch_dir, "names.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('"name",runs\nname,1\nmy name,2\n,3\n')
+    rows = read_csv_table(spark, path, T.StructType([T.StructField("name", T.StringType()), T.StructField("runs", T.IntegerType())]))
+    assert sorted(map(tuple, rows.collect()), key=str) == [("my name", 2), ("name", 1), (None, 3)]
+    rows.explain()
+    assert "Contains(" in capsys.readouterr().out
