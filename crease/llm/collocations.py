@@ -7,7 +7,7 @@ missed: further passes count what it opens up, until nothing new is frequent. So
 much work there is, never the result.
 
 Tasks know proposed phrases by a bitmap of fixed size. Phrases that share a bit with a proposed one are
-counted too, which costs time and changes nothing. Phrases are told apart by 96 bits of hashes, and get
+counted too, which costs time and changes nothing. Phrases are told apart by 92 bits of hashes, and get
 their text back at the end, when only frequent ones are left.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.hashing import StretchHashes
-from crease.session import new_output_path
+from crease.session import store_rows
 
 #: Documents to draw for the sample, and the part of the expected count at which the sample proposes a phrase.
 SAMPLE = 0.2
@@ -43,7 +43,8 @@ CLASSES[list(b" \t")] = 1
 CLASSES[list(b".,;:!?\n\x0b\x0c\r")] = 2
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-#: A phrase's name: a hash of 64 bits, and 32 bits of a second one with its size and whether its key was in the bitmap.
+#: A phrase's name: a hash of 64 bits, and 28 bits of a second one with its size and whether its key was in the bitmap.
+#: The tag thus fills four bytes; the zeros above them hardly take room in a shuffle.
 COUNTS = "key long, tag long, count long"
 SIZE = "int(shiftright(tag, 1) & 7)"
 KNOWN = "tag & 1 = 1"
@@ -113,7 +114,7 @@ def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _tags(check: np.ndarray, size: int, known: np.ndarray) -> np.ndarray:
-    return (check >> np.uint64(32) << np.uint64(4)) | np.uint64(size << 1) | known.astype(np.uint64)
+    return (check >> np.uint64(36) << np.uint64(4)) | np.uint64(size << 1) | known.astype(np.uint64)
 
 
 def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
@@ -225,7 +226,7 @@ def _names(docs: DataFrame, frequent: np.ndarray, left: DataFrame, max_words: in
                 found.append((keys[new], words.keys(at, size, 1), [words.text[b:e].tobytes().decode() for b, e in places]))
             keys, checks = (np.concatenate([f[k] for f in found]) for k in range(2))
             texts = pa.array([t for f in found for t in f[2]], pa.string())
-            arrays = [pa.array(keys.view(np.int64)), pa.array((checks >> np.uint64(32)).view(np.int64)), pa.array([lang] * len(keys), pa.string()), texts]
+            arrays = [pa.array(keys.view(np.int64)), pa.array((checks >> np.uint64(36)).view(np.int64)), pa.array([lang] * len(keys), pa.string()), texts]
             yield pa.RecordBatch.from_arrays(arrays, names=["key", "check", "lang", "phrase"])
 
     names = docs.mapInArrow(name, "key long, check long, lang string, phrase string")
@@ -241,7 +242,7 @@ def _named(parts: list[DataFrame], frequent: DataFrame, max_words: int) -> DataF
     counts = left = frequent.select("key", F.shiftright("tag", 4).alias("check"), F.expr(SIZE).alias("size"), "count")
     bitmap, names = _bitmap(frequent), None
     for part in parts:
-        found = _stored(_names(part, bitmap, left, max_words).join(left.select("key", "check"), ["key", "check"], "left_semi"), "phrase-names")
+        found = store_rows(_names(part, bitmap, left, max_words).join(left.select("key", "check"), ["key", "check"], "left_semi"), "phrase-names")
         names = found if names is None else names.union(found)
         left = left.join(found, ["key", "check"], "left_anti")
         if left.isEmpty():
@@ -249,12 +250,6 @@ def _named(parts: list[DataFrame], frequent: DataFrame, max_words: int) -> DataF
     return counts.join(names, ["key", "check"]).select("lang", "phrase", "size", "count")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, sample: float = SAMPLE, seed: int = 7) -> DataFrame:
     """lang, phrase, size and count of every phrase of up to ``max_words`` words that occurs ``min_count`` times.
 
@@ -264,21 +259,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     A null lang is ``und``, a null text empty; other columns are ignored, and each of several equal rows counts.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    drawn = _stored(texts.sample(sample, seed), "phrase-sample")
+    drawn = store_rows(texts.sample(sample, seed), "phrase-sample")
     bitmap = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     least = max(2, min_count * sample * LOWERED)
     for size in range(1, max_words):
-        bitmap |= _bitmap(_count_phrases(drawn, range(size, size + 1), bitmap).where(f"{SIZE} = {size} and count >= {least}"))
+        proposed = _count_phrases(drawn, range(size, size + 1), bitmap).where(f"{SIZE} = {size} and count >= {least}")
+        bitmap |= _bitmap(store_rows(proposed, "proposed-phrases"))
 
     wanted = f"count >= {min_count} or {SIZE} = 0"
-    found = _stored(_count_phrases(texts, range(1, max_words + 1), bitmap).where(wanted), "frequent-phrases")
+    found = store_rows(_count_phrases(texts, range(1, max_words + 1), bitmap).where(wanted), "frequent-phrases")
     frequent = found
     while True:
         missed = found.where(f"{SIZE} < {max_words} and not {KNOWN}")
         if missed.isEmpty():
             return _named([drawn.sample(0.1, seed), drawn, texts], frequent, max_words)
         counted, bitmap = bitmap, bitmap | _bitmap(missed)
-        found = _stored(_count_phrases(texts, range(2, max_words + 1), bitmap, counted).where(wanted), "frequent-phrases")
+        found = store_rows(_count_phrases(texts, range(2, max_words + 1), bitmap, counted).where(wanted), "frequent-phrases")
         frequent = frequent.union(found)
 
 
@@ -289,7 +285,7 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     occur l and r times among n words, its score is 1000 * a * n / (l * r), rounded down. Phrases that only
     occur inside one longer phrase are left out. See :func:`frequent_phrases` for how phrases are counted.
     """
-    named = _stored(frequent_phrases(docs, min_count, max_words, sample), "named-phrases")
+    named = store_rows(frequent_phrases(docs, min_count, max_words, sample), "named-phrases")
     phrases = named.where("size >= 2")
     words = F.split("phrase", " ")
 

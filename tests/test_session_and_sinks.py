@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
 
-from crease.session import checkpoint_root, keep_by, new_output_path, output_root
+from pyspark.sql import functions as F
+
+from crease.session import DROP_SHUFFLES_CONF, checkpoint_root, keep_by, new_output_path, output_root, store_rows
 from crease.sources.sinks import materialize
 from crease.streaming.feed import read_upsert_log, upsert_log_writer
 
@@ -47,3 +50,20 @@ def test_kept_rows_are_not_dealt_out_again(spark, capsys):
     kept.unpersist()
     # The join deals out the players that come to the kept rows, and nothing else.
     assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_stored_rows_leave_no_shuffled_data_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := os.path.basename(f)).startswith("shuffle_")}
+
+    before = shuffled()
+    setting = spark.conf.get(DROP_SHUFFLES_CONF, None)
+    stored = store_rows(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "shuffled")
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(DROP_SHUFFLES_CONF, None) == setting
+    assert sorted(map(tuple, stored.collect())) == [(k, 100) for k in range(10)]
