@@ -5,7 +5,8 @@ it where a short gram has the smallest hash, and a phrase is a run of windows th
 Equal windows find their trigger at the same place, so repeated passages give equal phrases. The
 dictionary of distinct phrases settles whole phrases at once: all but the first occurrence of a phrase
 (with the bytes that its last window reaches) are repeats. Where different phrases share a trigger, as at
-the edges of a repeated passage, their windows are put in corpus order one by one.
+the edges of a repeated passage, their bytes are brought together and their windows put in corpus order one
+by one. Equal windows have equal triggers, so the bytes of each phrase travel once and not with every window.
 
 A full suffix order of the corpus isn't needed: windows are compared to a depth of MATCH bytes only, and
 to that depth equal hashes stand for neighbours in the order.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.hashing import StretchHashes
-from crease.session import new_output_path
+from crease.session import store_rows
 
 MATCH = 100
 GRAM = 32
@@ -31,8 +32,10 @@ PART = (1 << 20) - 2 * MATCH
 POSITION = np.uint64((1 << 20) - 1)
 #: Bytes of text whose phrases, one for about 35 bytes, are settled together.
 GROUP_BYTES = 8_000_000
-#: Windows handed on together.
-BATCH_WINDOWS = 500_000
+#: Phrases, about 35 windows each, whose windows are hashed together.
+HASHED_PHRASES = 5_000
+#: Windows that are put in order together; more of them take turns by their hash.
+BATCH_WINDOWS = 2_000_000
 
 PHRASE = "doc_id long, start long, windows long, gram long, phrase long, repeat boolean"
 FIELDS = ["doc_id", "start", "windows", "gram", "phrase", "repeat"]
@@ -128,23 +131,51 @@ def _settle(key: tuple, table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_table([doc, start, windows, none, none, yes]), _table([*(c[open_rows] for c in columns), ~np.ones(len(open_rows), dtype=bool)])])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window in the given runs of a document, as a phrase of its own named by two hashes."""
-    found, n = [], 0
+def _phrase_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the windows of the given phrases of a document cover."""
     for batch in batches:
-        for doc_id, text, runs in zip(*batch.columns, strict=True):
-            data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-            start, count = (runs.values.field(k).to_numpy() for k in range(2))
-            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hashes = [StretchHashes(data, k).of(at, at + MATCH).view(np.int64) for k in range(2)]
-            hashes[1] >>= 32  # 96 bits in all tell windows apart
-            found.append((np.full(len(at), doc_id.as_py()), at, np.ones_like(at), *hashes))
-            n += len(at)
-            if n >= BATCH_WINDOWS:
-                yield from _dictionary([np.concatenate(c) for c in zip(*found, strict=True)])
-                found, n = [], 0
-    if found:
-        yield from _dictionary([np.concatenate(c) for c in zip(*found, strict=True)])
+        for doc_id, text, found in zip(*batch.columns, strict=True):
+            data = text.as_py()
+            start, count, gram = (found.values.field(k) for k in range(3))
+            content = [data[s : s + n + MATCH - 1] for s, n in zip(start.to_pylist(), count.to_pylist(), strict=True)]
+            doc = pa.array(np.full(len(start), doc_id.as_py()))
+            yield pa.RecordBatch.from_arrays([doc, start, gram, pa.array(content, pa.binary())], names=["doc_id", "start", "gram", "content"])
+
+
+def _window_hashes(content: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Of every window in some phrases: the phrase's number, its place there, and two hashes, 96 bits in all."""
+    sizes = np.array([len(c) for c in content])
+    count = sizes - MATCH + 1
+    phrase = np.repeat(np.arange(len(content), dtype=np.int32), count)
+    place = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(sizes) - sizes, count) + place
+    data = np.frombuffer(b"".join(content), dtype=np.uint8)
+    first, second = (StretchHashes(data, k).of(at, at + MATCH) for k in range(2))
+    return phrase, place.astype(np.int32), first, (second >> np.uint64(32)).astype(np.uint32)
+
+
+def _settle_windows(key: tuple, table: pa.Table) -> pa.Table:
+    """Runs of windows that an earlier phrase has too."""
+    doc, start = (table[c].to_numpy() for c in ("doc_id", "start"))
+    rows = np.lexsort([start, doc])
+    rows = rows[~_equals_last([doc, start], rows)]  # a repeated row is no second place
+    doc, start, content = doc[rows], start[rows], table["content"].take(pa.array(rows)).to_pylist()
+    n_windows = sum(map(len, content)) - (MATCH - 1) * len(content)
+    turns = n_windows // BATCH_WINDOWS + 1
+    repeats = []
+    for turn in range(turns):
+        found = []
+        for begin in range(0, len(content), HASHED_PHRASES):
+            phrase, place, first, second = _window_hashes(content[begin : begin + HASHED_PHRASES])
+            mine = first % np.uint64(turns) == turn
+            found.append([c[mine] for c in (phrase + np.int32(begin), place, first, second)])
+        phrase, place, first, second = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.lexsort([second, first])  # keeps equal windows in corpus order
+        later = order[_equals_last([first, second], order)]
+        repeats.append((phrase[later], place[later]))
+    phrase, place = (np.concatenate(c) for c in zip(*repeats, strict=True))
+    runs = _joined_runs(doc[phrase], start[phrase] + place, np.ones(len(phrase), dtype=np.int64))
+    return pa.table(dict(zip(FIELDS, runs, strict=False)))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,14 +197,8 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(texts, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _runs_by_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+def _by_document(found: DataFrame, *columns: str) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("found"))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -189,8 +214,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     parsed = named.mapInArrow(_parse, PHRASE)
     n_bytes = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part = F.pmod(F.xxhash64("gram"), F.lit(n_bytes // GROUP_BYTES + 1)).alias("part")
-    settled = _stored(parsed.groupBy(part).applyInArrow(_settle, PHRASE), "repeated-phrases")
-    windows = named.join(_runs_by_document(settled.where("not repeat")), "doc_id").mapInArrow(_windows, PHRASE)
-    single = _stored(windows.groupBy(part).applyInArrow(_settle, PHRASE).where("repeat"), "repeated-windows")
-    runs = _runs_by_document(settled.where("repeat").union(single))
+    settled = store_rows(parsed.groupBy(part).applyInArrow(_settle, PHRASE), "repeated-phrases")
+    shared = named.join(_by_document(settled.where("not repeat"), "start", "windows", "gram"), "doc_id")
+    shared = shared.mapInArrow(_phrase_bytes, "doc_id long, start long, gram long, content binary")
+    single = store_rows(shared.groupBy(part).applyInArrow(_settle_windows, "doc_id long, start long, windows long"), "repeated-windows")
+    runs = _by_document(settled.where("repeat").select(*single.columns).union(single), "start", "windows")
     return texts.join(runs, "doc_id", "left").mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

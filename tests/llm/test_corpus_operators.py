@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -177,6 +178,39 @@ def test_repeated_text_equals_brute_force(spark, texts):
     assert doubled[::2] == rows and doubled[1::2] == rows
 
 
+def test_repeated_text_leaves_little_shuffled_data_on_disk(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        paths = files.getAllFiles().mkString("\n").split("\n")
+        return {p: os.path.getsize(p) for p in paths if "/shuffle_" in p and os.path.exists(p)}
+
+    texts = [f"{_prose(k, 200)} {_prose(k % 9, 40)} {_prose(-k, 200)}" for k in range(100)]
+    docs, before = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shuffled()
+    repeated_text.remove_repeated_text(docs)
+    deadline = time.time() + 20
+    while (left := sum(size for path, size in shuffled().items() if path not in before)) > sum(map(len, texts)) / 4 and time.time() < deadline:
+        time.sleep(0.1)
+    assert left <= sum(map(len, texts)) / 4
+
+
+def test_windows_of_many_phrases_take_turns(monkeypatch):
+    shared = _prose(3, 30).encode()[:110]
+    content = [b"%03d" % (k % 40) + shared + b"%03d" % (k % 7) for k in range(80)]
+    table = pa.table({"doc_id": [k // 2 for k in range(80)], "start": [k % 2 * 500 for k in range(80)], "gram": [1] * 80, "content": content})
+    at_once = repeated_text._settle_windows((0,), table)
+    monkeypatch.setattr(repeated_text, "BATCH_WINDOWS", 100)
+    monkeypatch.setattr(repeated_text, "HASHED_PHRASES", 7)
+    in_turns = repeated_text._settle_windows((0,), table)
+    windows = [sorted((d, s + k) for d, s, n in zip(*(t[c].to_pylist() for c in ("doc_id", "start", "windows")), strict=True) for k in range(n)) for t in (at_once, in_turns)]
+    seen, expected = set(), []
+    for k, data in enumerate(content):
+        places = [(k // 2, k % 2 * 500 + i, data[i : i + 100]) for i in range(len(data) - 99)]
+        expected += [p[:2] for p in places if p[2] in seen]
+        seen.update(p[2] for p in places)
+    assert windows == [expected, expected]
+
+
 def test_mix_meets_targets(spark):
     sizes = {"a": 4000, "b": 300, None: 1500}
     texts, sources = [], []
